@@ -280,3 +280,202 @@ def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 def check_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = _wh(spark, tables_dir)
     return quality.check_report(wh.stg_users, wh.stg_transactions, wh.stg_rates, wh.fact)
+
+
+# incremental user tables -------------------------------------------------------
+def kyc_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The type-2 KYC snapshot, advanced load by load with persisted state."""
+    from cambio.plans.snapshots import advance_snapshot
+
+    wh = _wh(spark, tables_dir)
+    return advance_snapshot(wh.spark, wh.raw("user_extracts"), f"{wh.work_dir}/snapshot_users")
+
+
+def snapshot_first_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The snapshot created from the earliest extract."""
+    from cambio.plans.snapshots import first_load_snapshot
+
+    return first_load_snapshot(_wh(spark, tables_dir).raw("user_extracts"))
+
+
+def snapshot_changes_latest_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versions the latest extract inserts and closes."""
+    from cambio.plans.snapshots import latest_load_changes
+
+    return latest_load_changes(_wh(spark, tables_dir).raw("user_extracts"))
+
+
+def current_users_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current user table merged by key from every extract in load order."""
+    from cambio.plans.snapshots import upsert_current_users
+
+    wh = _wh(spark, tables_dir)
+    return upsert_current_users(wh.spark, wh.raw("user_extracts"), f"{wh.work_dir}/current_users")
+
+
+# rate acquisition ----------------------------------------------------------------
+def _rate_inputs(spark: SparkSession, tables_dir: str):
+    wh = _wh(spark, tables_dir)
+    return wh, wh.raw("exchange_txns"), wh.raw("pair_listings"), wh.raw("candle_pages")
+
+
+def transaction_currencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Destination currencies that need rates, as stored."""
+    from cambio.plans import rates
+
+    _, txns, _, _ = _rate_inputs(spark, tables_dir)
+    return rates.transaction_currencies(txns).orderBy("currency")
+
+
+def transaction_time_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole-day time range of the transactions."""
+    from cambio.plans import rates
+
+    _, txns, _, _ = _rate_inputs(spark, tables_dir)
+    return rates.time_bounds(txns)
+
+
+def tradable_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """USDT trading pairs of the latest listing."""
+    from cambio.plans import rates
+
+    _, _, listings, _ = _rate_inputs(spark, tables_dir)
+    return rates.tradable_pairs(listings)
+
+
+def _classified(spark: SparkSession, tables_dir: str):
+    from cambio.plans import rates
+
+    wh, txns, listings, _ = _rate_inputs(spark, tables_dir)
+    return rates.classify_currencies(rates.transaction_currencies(txns), rates.tradable_pairs(listings)), txns
+
+
+def classify_currencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Supported and unsupported transaction currencies."""
+    classified, _ = _classified(spark, tables_dir)
+    return classified.orderBy("currency")
+
+
+def backfill_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Candle request windows per supported symbol."""
+    from cambio.plans import rates
+
+    classified, txns = _classified(spark, tables_dir)
+    start, end = rates.bounds_values(txns)
+    return rates.backfill_windows(classified, start, end)
+
+
+def decode_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed candles of every landed page."""
+    from cambio.plans import rates
+
+    _, _, _, pages = _rate_inputs(spark, tables_dir)
+    return rates.decode_candles(pages)
+
+
+def stitch_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One candle per symbol and hour, the latest landed page winning."""
+    from cambio.plans import rates
+
+    _, _, _, pages = _rate_inputs(spark, tables_dir)
+    return rates.stitch_pages(rates.decode_candles(pages))
+
+
+def peg_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly USDT/USDT series over the transaction range."""
+    from cambio.plans import rates
+
+    _, txns, _, _ = _rate_inputs(spark, tables_dir)
+    start, end = rates.bounds_values(txns)
+    return rates.peg_series(rates.transaction_currencies(txns), start, end)
+
+
+def rate_table_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the rate table from landed payloads, save it per currency as JSON
+    Lines and combined as one CSV, and return the combined rows."""
+    from cambio.plans import rates
+    from cambio.sources import files
+
+    wh, txns, listings, pages = _rate_inputs(spark, tables_dir)
+    built = rates.build_rates(txns, listings, pages)
+    files.write_candles_jsonl(built, f"{wh.work_dir}/rates_jsonl")
+    combined = files.read_candles_jsonl(wh.spark, f"{wh.work_dir}/rates_jsonl")
+    files.write_csv(combined, f"{wh.work_dir}/rates_csv")
+    return combined
+
+
+def rate_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Candles per currency and whether it loaded, failed or is unsupported."""
+    from cambio.plans import rates
+
+    classified, txns = _classified(spark, tables_dir)
+    _, _, listings, pages = _rate_inputs(spark, tables_dir)
+    built = rates.build_rates(txns, listings, pages)
+    return rates.rate_coverage(classified, built).orderBy("currency")
+
+
+def rates_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save the built rate table as one CSV data set and read it back typed."""
+    from cambio.plans import rates
+    from cambio.schemas import RATE_CANDLES
+    from cambio.sources import files, tables as tbl
+
+    wh, txns, listings, pages = _rate_inputs(spark, tables_dir)
+    built = tbl.materialize(rates.build_rates(txns, listings, pages), f"{wh.work_dir}/rates_built")
+    folder = f"{wh.work_dir}/rates_csv"
+    if not files.write_csv(built, folder):
+        return built.limit(0)
+    return files.read_csv(wh.spark, folder, RATE_CANDLES)
+
+
+def candle_jsonl_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save the candles as JSON Lines per currency and scan them back."""
+    from cambio.sources import files
+
+    wh = _wh(spark, tables_dir)
+    folder = f"{wh.work_dir}/candles_jsonl"
+    files.write_candles_jsonl(wh.raw("rate_candles"), folder)
+    return files.read_candles_jsonl(wh.spark, folder)
+
+
+def missing_rate_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours of the transaction range in which a rated currency has no candle."""
+    from cambio.plans import rates
+
+    wh = _wh(spark, tables_dir)
+    start, end = rates.bounds_values(wh.raw("exchange_txns"))
+    return rates.missing_hours(wh.usdt_rates, start, end)
+
+
+# operations ------------------------------------------------------------------------
+def table_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts, latest times and lag of every raw table at the latest load."""
+    wh = _wh(spark, tables_dir)
+    times = {
+        "user_extracts": "load_at",
+        "exchange_txns": "created_at",
+        "rate_candles": "open_time",
+        "candle_pages": "fetched_at",
+        "pair_listings": "fetched_at",
+    }
+    return quality.table_health({name: (wh.raw(name), ts) for name, ts in times.items()})
+
+
+def partitioned_fact_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the fact partitioned by transaction date; rows per partition."""
+    from pyspark.sql import functions as F
+
+    wh = _wh(spark, tables_dir)
+    path = f"{wh.work_dir}/fct_transactions_by_date"
+    tables.write_table(wh.fact, path, partition_by=["transaction_date"], spread_by=["txn_id"])
+    return tables.read_table(wh.spark, path).groupBy("transaction_date").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def fact_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the fact Z-ordered on (user_id, created_at) and read it back."""
+    from cambio.operators.zorder import zorder
+
+    wh = _wh(spark, tables_dir)
+    path = f"{wh.work_dir}/fct_transactions_zorder"
+    tables.write_table(zorder(wh.fact, ["user_id", "created_at"]), path)
+    return tables.read_table(wh.spark, path).select(*marts.FACT_COLUMNS)

@@ -243,3 +243,17 @@ def scd2_rebuild(
         F.col(updated_at).alias("scd_valid_from"),
         F.coalesce(next_change, F.col("_run_end_next")).alias("scd_valid_to"),
     )
+
+
+def merge_changes(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+    """Apply a change set (from ``scd2_changes``) to the snapshot it was computed on.
+
+    Closed versions replace their open originals by ``scd_id``; inserted
+    versions are added.  Merging the same change set twice gives the same table.
+    """
+    cols = snapshot.columns
+    closes = changes.filter(F.col("change") == "close").select(*cols)
+    inserts = changes.filter(F.col("change") == "insert").select(*cols)
+    touched = changes.select("scd_id")
+    kept = snapshot.join(touched, "scd_id", "left_anti").select(*cols)
+    return kept.unionByName(closes).unionByName(inserts)
