@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cambio.operators.dedup import all_columns_order, latest_per_key
 from cambio.schemas import CANDLE_COLUMNS
 
 QUOTE = "USDT"
@@ -147,14 +148,18 @@ def decode_candles(pages: DataFrame, quote: str = QUOTE) -> DataFrame:
     )
 
 
-def stitch_pages(decoded: DataFrame) -> DataFrame:
-    """One candle per (symbol, open_time): latest landed page, then highest page number."""
-    from cambio.operators.dedup import all_columns_order, latest_per_key
-
+def latest_candles(decoded: DataFrame) -> DataFrame:
+    """One decoded row per (symbol, open_time): latest landed page, then highest
+    page number; further ties (identical pages) are broken on every column."""
     order = all_columns_order(
         decoded, [F.col("fetched_at").desc(), F.col("page_no").desc()], skip=["fetched_at", "page_no"]
     )
-    return latest_per_key(decoded, ["symbol", "open_time"], order).select(*CANDLE_COLUMNS)
+    return latest_per_key(decoded, ["symbol", "open_time"], order)
+
+
+def stitch_pages(decoded: DataFrame) -> DataFrame:
+    """One candle per (symbol, open_time), without overlap between pages."""
+    return latest_candles(decoded).select(*CANDLE_COLUMNS)
 
 
 def peg_series(currencies: DataFrame, start, end, quote: str = QUOTE) -> DataFrame:
