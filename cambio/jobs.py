@@ -467,7 +467,7 @@ def partitioned_fact_write(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     wh = _wh(spark, tables_dir)
     path = f"{wh.work_dir}/fct_transactions_by_date"
-    tables.write_table(wh.fact, path, partition_by=["transaction_date"], spread_by=["txn_id"])
+    tables.write_table(wh.fact, path, partition_by=["transaction_date"])
     return tables.read_table(wh.spark, path).groupBy("transaction_date").agg(F.count(F.lit(1)).alias("rows"))
 
 

@@ -79,21 +79,15 @@ def quarantined(classified: DataFrame) -> DataFrame:
 
 
 def keys_per_load(classified: DataFrame, key: str = "user_id", load_col: str = "load_at") -> DataFrame:
-    """One row per key present in a load: its valid row, or null values when invalid."""
+    """One row per key present in a load: its valid row, or null values when invalid.
+
+    A valid key has exactly one row; the rows of an invalid key all project to
+    the same nulls, so one de-duplication on (load, key) suffices.  The input
+    is already partitioned on (load, key), so this adds no shuffle.
+    """
     value_cols = [c for c in classified.columns if c not in (load_col, key, "_valid", "reason")]
-    valid = classified.filter(F.col("_valid")).select(load_col, key, "_valid", *value_cols)
-    invalid = (
-        classified.filter(~F.col("_valid"))
-        .select(load_col, key)
-        .distinct()
-        .select(
-            load_col,
-            key,
-            F.lit(False).alias("_valid"),
-            *[F.lit(None).cast(classified.schema[c].dataType).alias(c) for c in value_cols],
-        )
-    )
-    return valid.unionByName(invalid)
+    kept = [F.when(F.col("_valid"), F.col(c)).alias(c) for c in value_cols]
+    return classified.select(load_col, key, "_valid", *kept).dropDuplicates([load_col, key])
 
 
 def _snapshot_row(value_cols: Sequence[str], side: str, key: str, updated_at: str, valid_to: Column, created_by: Column | None):
@@ -203,6 +197,7 @@ def scd2_rebuild(
     key: str = "user_id",
     updated_at: str = "updated_at",
     load_col: str = "load_at",
+    loads: DataFrame | None = None,
 ) -> DataFrame:
     """The snapshot after applying every load of ``keyed`` in order, in one pass.
 
@@ -211,12 +206,16 @@ def scd2_rebuild(
     valid row opens a version when it is the run's first valid row or its
     ``updated_at`` beats every earlier valid one.  A version ends at the next
     version's ``updated_at``, or at the load after its run when the run stops
-    before the last load (keys missing from a load are deleted).  Only the list of loads (one row per load) is
-    broadcast; the versions need one shuffle on the key.
+    before the last load (keys missing from a load are deleted).
+
+    Only the list of loads (one row per load) is broadcast; the versions need
+    one shuffle on the key.  ``loads`` (a frame with the load column, e.g. a
+    one-column scan of the raw extracts) saves deriving that list from
+    ``keyed``.
     """
     value_cols = [c for c in keyed.columns if c not in (load_col, key, "_valid")]
     loads = (
-        keyed.select(load_col)
+        (keyed if loads is None else loads).select(load_col)
         .distinct()
         .withColumn("_load_no", F.row_number().over(Window.orderBy(load_col)))
         .withColumn("_next_load_at", F.lead(load_col).over(Window.orderBy(load_col)))

@@ -35,7 +35,7 @@ def extract_quarantine(extracts: DataFrame) -> DataFrame:
 def kyc_snapshot(extracts: DataFrame) -> DataFrame:
     """The snapshot after every load, derived in one pass (a backfill)."""
     keyed = scd2.keys_per_load(classify_extracts(extracts))
-    return scd2.scd2_rebuild(keyed).select(*SNAPSHOT_COLUMNS)
+    return scd2.scd2_rebuild(keyed, loads=extracts.select("load_at")).select(*SNAPSHOT_COLUMNS)
 
 
 def kyc_history(snapshot: DataFrame, close_deleted: bool = False) -> DataFrame:

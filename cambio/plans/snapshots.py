@@ -11,31 +11,41 @@ from cambio.operators import scd2
 from cambio.operators.upsert import upsert
 from cambio.plans.history import EXTRACT_COLUMNS, SNAPSHOT_COLUMNS, classify_extracts
 from cambio.plans.incremental import LoadLog, load_filter, load_times
+from cambio.sources import tables
 
 
-def _one_load(extracts: DataFrame, load_at: dt.datetime) -> DataFrame:
-    return classify_extracts(extracts.filter(load_filter(load_at)))
+def _pending(extracts: DataFrame, loads: list[dt.datetime]) -> DataFrame:
+    lo, hi = F.lit(loads[0]).cast("timestamp"), F.lit(loads[-1]).cast("timestamp")
+    return extracts.filter((F.col("load_at") >= lo) & (F.col("load_at") <= hi))
 
 
 def advance_snapshot(spark: SparkSession, extracts: DataFrame, state_dir: str, loads: list[dt.datetime] | None = None) -> DataFrame:
     """Advance the KYC snapshot under ``state_dir`` through every pending load.
 
-    Each load's invalid rows go to ``<state_dir>/quarantine`` (one folder per
-    load) and the snapshot after it to a new version folder; progress is
-    logged, so a stopped run resumes from the last persisted load.
+    All pending loads are validated in one pass: their invalid rows go to
+    ``<state_dir>/quarantine`` and their keys to ``<state_dir>/keys``, both
+    partitioned by load (re-running replaces the same partitions).  Then each
+    load in turn reads its own key partition (partition pruning), meets the
+    open versions in one join and writes the next snapshot version; progress
+    is logged, so a stopped run resumes from the last persisted load.
     """
     loads = load_times(extracts) if loads is None else loads
     empty = scd2.empty_snapshot(extracts.select(*EXTRACT_COLUMNS))
+    log = LoadLog(spark, state_dir)
+    done = log.applied()
+    pending = [at for at in loads if not done or at > done[-1][1]]
+    if pending:
+        classified = classify_extracts(_pending(extracts, pending))
+        tables.write_table(
+            scd2.quarantined(classified).select(*EXTRACT_COLUMNS, "reason"), f"{state_dir}/quarantine", partition_by=["load_at"]
+        )
+        tables.write_table(scd2.keys_per_load(classified), f"{state_dir}/keys", partition_by=["load_at"])
 
     def step(previous, load_no, load_at):
-        classified = _one_load(extracts, load_at)
-        scd2.quarantined(classified).select(*EXTRACT_COLUMNS, "reason").write.mode("overwrite").parquet(
-            f"{state_dir}/quarantine/load_no={load_no}"
-        )
-        keyed = scd2.keys_per_load(classified)
+        keyed = spark.read.parquet(f"{state_dir}/keys").filter(load_filter(load_at))
         return scd2.scd2_apply(previous if previous is not None else empty, keyed, load_at).select(*SNAPSHOT_COLUMNS)
 
-    state = LoadLog(spark, state_dir).run(loads, step)
+    state = log.run(loads, step)
     return (state if state is not None else empty).select(*SNAPSHOT_COLUMNS)
 
 
@@ -44,7 +54,7 @@ def first_load_snapshot(extracts: DataFrame) -> DataFrame:
     first = extracts.agg(F.min("load_at").alias("load_at"))
     only_first = extracts.join(F.broadcast(first), "load_at", "left_semi")
     keyed = scd2.keys_per_load(classify_extracts(only_first))
-    return scd2.scd2_rebuild(keyed).select(*SNAPSHOT_COLUMNS)
+    return scd2.scd2_rebuild(keyed, loads=only_first.select("load_at")).select(*SNAPSHOT_COLUMNS)
 
 
 def latest_load_changes(extracts: DataFrame) -> DataFrame:
@@ -52,7 +62,9 @@ def latest_load_changes(extracts: DataFrame) -> DataFrame:
     latest = extracts.agg(F.max("load_at").alias("load_at"))
     earlier = extracts.join(F.broadcast(latest), "load_at", "left_anti")
     last = extracts.join(F.broadcast(latest), "load_at", "left_semi")
-    before = scd2.scd2_rebuild(scd2.keys_per_load(classify_extracts(earlier))).select(*SNAPSHOT_COLUMNS)
+    before = scd2.scd2_rebuild(scd2.keys_per_load(classify_extracts(earlier)), loads=earlier.select("load_at")).select(
+        *SNAPSHOT_COLUMNS
+    )
     keyed = scd2.keys_per_load(classify_extracts(last))
     return scd2.scd2_changes(before, keyed, latest_time(extracts)).select(
         "user_id", "kyc_level", "scd_valid_from", "scd_valid_to", "change"
@@ -68,17 +80,24 @@ def upsert_current_users(spark: SparkSession, extracts: DataFrame, state_dir: st
     """Merge every extract, in load order, into a table keyed by user_id.
 
     A valid key's row replaces the stored one whatever its ``updated_at``;
-    keys missing from a load keep their row.  Each merged state is persisted,
-    so a replayed load leaves the table unchanged and a stopped run resumes.
+    keys missing from a load keep their row.  The valid rows of all pending
+    loads are prepared in one pass (partitioned by load); each merged state
+    is persisted, so a replayed load leaves the table unchanged and a stopped
+    run resumes.
     """
     loads = load_times(extracts) if loads is None else loads
     cols = ["user_id", "kyc_level", "created_at", "updated_at", "load_at"]
     empty = extracts.select(*cols).limit(0)
+    log = LoadLog(spark, state_dir)
+    done = log.applied()
+    pending = [at for at in loads if not done or at > done[-1][1]]
+    if pending:
+        classified = classify_extracts(_pending(extracts, pending))
+        tables.write_table(classified.filter(F.col("_valid")).select(*cols), f"{state_dir}/changes", partition_by=["load_at"])
 
     def step(previous, load_no, load_at):
-        classified = _one_load(extracts, load_at)
-        changes = classified.filter(F.col("_valid")).select(*cols)
+        changes = spark.read.parquet(f"{state_dir}/changes").filter(load_filter(load_at)).select(*cols)
         return upsert(previous if previous is not None else empty, changes, ["user_id"])
 
-    state = LoadLog(spark, state_dir).run(loads, step)
+    state = log.run(loads, step)
     return (state if state is not None else empty).select(*cols)

@@ -36,19 +36,19 @@ def pair_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_raw(spark, tables_dir, "pair_listings")
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, spread_by: list[str] | None = None) -> None:
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace the Parquet table at ``path``.
 
     With ``partition_by`` the table gets one folder per value and only the
     partitions present in ``df`` are replaced (dynamic partition overwrite).
-    Rows are first range-partitioned on the partition columns (then
-    ``spread_by``), so each task writes a few neighbouring folders instead
-    of a file into every folder, and a large folder is still split across
-    tasks.
+    Rows are first rebalanced on the partition columns: each task writes a
+    few folders instead of a file into every folder, and adaptive execution
+    splits a crowded folder across tasks and merges small ones, without a
+    sampling pass over the input.
     """
     writer = df
     if partition_by:
-        writer = df.repartitionByRange(*partition_by, *(spread_by or []))
+        writer = df.hint("rebalance", *partition_by)
     writer = writer.write.mode("overwrite")
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
@@ -59,8 +59,8 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None, spread_by: list[str] | None = None) -> DataFrame:
+def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` once and scan it back, cutting the lineage of everything above."""
-    write_table(df, path, partition_by, spread_by)
+    write_table(df, path, partition_by)
     out = df.sparkSession.read.parquet(path)
     return out.select(*df.columns)
