@@ -59,7 +59,14 @@ def write_csv(df: DataFrame, folder: str) -> bool:
     """
     if df.isEmpty():
         return False
-    df.write.mode("overwrite").option("header", True).option("timestampFormat", CSV_TIME_FORMAT).csv(folder)
+    (
+        df.write.mode("overwrite")
+        .option("header", True)
+        .option("timestampFormat", CSV_TIME_FORMAT)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(folder)
+    )
     return True
 
 
@@ -70,6 +77,8 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
         .option("header", True)
         .option("mode", "FAILFAST")
         .option("timestampFormat", CSV_TIME_FORMAT)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(folder)
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 def ts(text: str) -> dt.datetime:
     """A UTC instant written as 'MM-DD HH:MM:SS' in 2025 or a full ISO text."""
-    if len(text) <= 14:
+    if not text.startswith("20"):
         text = "2025-" + text
     if len(text) == 10:
         text += " 00:00:00"
