@@ -55,11 +55,29 @@ def match_kyc(valued: DataFrame, history: DataFrame, keep_unmatched: bool = Fals
     return point_in_time_join(valued, history, keep_unmatched=keep_unmatched, hot=hot, rows_per_task=rows_per_task)
 
 
+def candidate_order(matched: DataFrame) -> list:
+    """Order of the candidates of one transaction, best first.
+
+    The latest-starting KYC range wins.  Ties (repeated deliveries of a
+    transaction, fanned-out rate matches) are broken on status, USD value,
+    day and currency pair, the fields the marts read, and then on every
+    column, so reruns and the streaming build choose alike.
+    """
+    first = [
+        F.col("valid_from").desc_nulls_last(),
+        F.col("status").asc_nulls_first(),
+        F.col("usd_value_estimated").asc_nulls_first(),
+        F.to_date("created_at").asc_nulls_first(),
+        F.col("source_currency").asc_nulls_first(),
+        F.col("destination_currency").asc_nulls_first(),
+    ]
+    return all_columns_order(matched, first, skip=["valid_from"])
+
+
 def transaction_fact(matched: DataFrame) -> DataFrame:
-    """fct_transactions: one row per transaction, the latest-starting KYC range
-    winning, with calendar columns.  Remaining ties are broken on every column
-    so reruns choose the same row."""
-    order = all_columns_order(matched, [F.col("valid_from").desc_nulls_last()], skip=["valid_from"])
+    """fct_transactions: one row per transaction (see ``candidate_order``),
+    with calendar columns."""
+    order = candidate_order(matched)
     kept = latest_per_key(matched, ["txn_id"], order)
     return kept.select(
         *VALUED_COLUMNS,

@@ -3,7 +3,7 @@
 Arriving transactions are staged, valued (stream-static join with the hourly
 rates) and matched to the KYC ranges (stream-static join with the history).
 A stateful operator keyed by ``txn_id`` keeps the best candidate seen so far,
-the same choice the batch fact makes (latest KYC range start first), in
+ranked as the batch fact ranks them (``marts.candidate_order``), in
 Spark's checkpointed state store; whenever the choice for a transaction
 changes it emits a retraction of the old row and the new row.  A second
 stage folds these signed rows into the small per-(day, pair) measure table,
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from decimal import Decimal
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -45,9 +46,21 @@ DELTA_SCHEMA = StructType(
 
 
 def _rank(row: tuple) -> tuple:
-    """Total order of candidates: latest range start, then the remaining fields."""
-    vf, *rest = row
-    return (vf if vf is not None else -(2**63),) + tuple((0, "") if v is None else (1, v) for v in rest)
+    """Sort key of a candidate, best first, as the batch fact orders them:
+    latest range start, then status, USD value, day and currencies, nulls first."""
+    vf, status, usd, day, src, dst = row
+
+    def nulls_first(v):
+        return (0,) if v is None else (1, v)
+
+    return (
+        -(vf if vf is not None else -(2**62)),
+        nulls_first(status),
+        nulls_first(None if usd is None else Decimal(usd)),
+        nulls_first(day),
+        nulls_first(src),
+        nulls_first(dst),
+    )
 
 
 def _clean(v):
@@ -63,7 +76,7 @@ def best_candidate(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterat
     for pdf in batches:
         for row in pdf[_CHOICE].itertuples(index=False, name=None):
             row = (int(row[0]) if _clean(row[0]) is not None else None,) + tuple(_clean(v) for v in row[1:])
-            if best is None or _rank(row) > _rank(best):
+            if best is None or _rank(row) < _rank(best):
                 best = row
     if best is None or best == old:
         return
