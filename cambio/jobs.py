@@ -75,6 +75,15 @@ class Warehouse:
     def history(self) -> DataFrame:
         return hist.kyc_history(self.snapshot)
 
+    def share_history(self) -> "Warehouse":
+        """Write the KYC history once for jobs that read it more than once
+        (the fact and the user rollups), instead of deriving it twice."""
+        if "fact" not in self.__dict__:
+            self.__dict__["history"] = tables.materialize(
+                hist.kyc_history(self.snapshot), f"{self.work_dir}/int_user_kyc_history"
+            )
+        return self
+
     # fact and marts ----------------------------------------------------
     def matched(self, keep_unmatched: bool = False) -> DataFrame:
         return marts.match_kyc(
@@ -208,12 +217,12 @@ def activity_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The user dimension."""
-    return _wh(spark, tables_dir).dim_users
+    return _wh(spark, tables_dir).share_history().dim_users
 
 
 def kyc_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Completed transactions with the KYC level then and now."""
-    wh = _wh(spark, tables_dir)
+    wh = _wh(spark, tables_dir).share_history()
     return marts.kyc_audit(wh.fact, wh.dim_users)
 
 

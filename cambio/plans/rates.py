@@ -49,14 +49,17 @@ def tradable_pairs(listings: DataFrame, quote: str = QUOTE) -> DataFrame:
     """Trading pairs quoted in ``quote`` from the latest well-formed listing.
 
     Bodies that are not an object with a ``symbols`` array (error objects,
-    invalid JSON) are skipped.  When a base asset is listed more than once,
-    the entry that comes last in the array wins.
+    invalid JSON) are skipped.  The latest listing is found by its landing
+    time alone (a one-row aggregate, broadcast back), so only that body's
+    entries are exploded.  When a base asset is listed more than once, the
+    entry that comes last in the array wins.
     """
     parsed = listings.select("fetched_at", F.from_json("body", LISTING_SCHEMA).alias("doc")).filter(
         F.col("doc.symbols").isNotNull()
     )
-    latest = parsed.agg(F.max_by("doc.symbols", "fetched_at").alias("symbols"))
-    entries = latest.select(F.posexplode("symbols").alias("pos", "s"))
+    latest = parsed.agg(F.max("fetched_at").alias("fetched_at"))
+    chosen = parsed.join(F.broadcast(latest), "fetched_at", "left_semi")
+    entries = chosen.select(F.posexplode("doc.symbols").alias("pos", "s"))
     ok = entries.filter((F.col("s.status") == "TRADING") & (F.col("s.quoteAsset") == quote))
     return ok.groupBy(F.col("s.baseAsset").alias("currency")).agg(F.max_by("s.symbol", "pos").alias("symbol"))
 

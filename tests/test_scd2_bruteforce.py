@@ -144,3 +144,18 @@ def test_history_ranges_are_contiguous(spark):
         for (_, _, end, _), (_, start, _, _) in zip(rs, rs[1:]):
             assert end == start
         assert rs[-1][3] and not any(cur for *_, cur in rs[:-1])
+
+
+def test_latest_load_change_set(spark):
+    from cambio.plans.snapshots import latest_load_changes
+
+    data = random_extracts(9)
+    last = max(r[0] for r in data)
+    before, _, _ = simulate([r for r in data if r[0] != last])
+    after, _, _ = simulate(data)
+    expected = Counter()
+    for (user, level, created, updated, start, end), n in (after - before).items():
+        was_open = before[(user, level, created, updated, start, None)] > 0
+        expected[(user, level, start, end, "close" if was_open and end is not None else "insert")] += n
+    got = multiset(latest_load_changes(spark.createDataFrame(data, USER_EXTRACTS)))
+    assert got == expected
