@@ -488,3 +488,18 @@ def fact_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{wh.work_dir}/fct_transactions_zorder"
     tables.write_table(zorder(wh.fact, ["user_id", "created_at"]), path)
     return tables.read_table(wh.spark, path).select(*marts.FACT_COLUMNS)
+
+
+def rate_table_build_both_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rate table built for source and destination currencies alike, so
+    that the preferred source leg of a valuation can find its rate."""
+    from cambio.plans import rates
+
+    _, txns, listings, pages = _rate_inputs(spark, tables_dir)
+    return rates.build_rates(txns, listings, pages, legs=("source", "destination"))
+
+
+def kyc_snapshot_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The KYC snapshot rebuilt from the archive of all extracts in one pass
+    (a backfill); equal to the snapshot advanced load by load."""
+    return _wh(spark, tables_dir).snapshot

@@ -196,17 +196,19 @@ def peg_series(currencies: DataFrame, start, end, quote: str = QUOTE) -> DataFra
     )
 
 
-def build_rates(txns: DataFrame, listings: DataFrame, pages: DataFrame, quote: str = QUOTE, bounds=None) -> DataFrame:
+def build_rates(txns: DataFrame, listings: DataFrame, pages: DataFrame, quote: str = QUOTE, bounds=None,
+                legs=("destination",)) -> DataFrame:
     """The rate table: stitched candles of every supported currency inside the
     transaction range, plus the peg series when the quote currency is used.
 
-    Only destination currencies are looked up, as the acquisition job always
-    has; currencies without a pair and pairs without candles give no rows.
+    By default only destination currencies are looked up, as the acquisition
+    job always has; ``legs=("source", "destination")`` covers both legs.
+    Currencies without a pair and pairs without candles give no rows.
     ``bounds`` is the (start, end) pair of ``bounds_values``, computed when
     not given.
     """
     start, end = bounds if bounds is not None else bounds_values(txns)
-    currencies = transaction_currencies(txns)
+    currencies = transaction_currencies(txns, legs)
     pairs = tradable_pairs(listings, quote)
     # The pair catalog comes from one listing body, so it is bounded by that payload's size.
     wanted = F.broadcast(currencies.join(pairs, "currency").select("symbol", "currency"))
