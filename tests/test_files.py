@@ -9,6 +9,7 @@ from tests.helpers import ts
 
 
 def candles(spark):
+    # Made-up candles with a padded currency code, a null volume and a repeated row.
     one = Decimal("1.2345678901")
     rows = []
     for base in ["BTC", " BTC", "ETH"]:

@@ -22,6 +22,7 @@ def listing(entries):
 
 
 def test_tradable_pairs_latest_listing_and_last_entry(spark):
+    # Made-up listing responses: an error object and a body that is not JSON among them.
     rows = [
         (ts("03-01"), listing([("AAAUSDT", "TRADING", "AAA", "USDT")])),
         (ts("03-03"), '{"code": -1, "msg": "rate limited"}'),
@@ -38,6 +39,7 @@ def test_tradable_pairs_latest_listing_and_last_entry(spark):
 
 
 def test_decode_and_stitch(spark):
+    # Made-up candle pages, including deliberately broken bodies and prices.
     p0 = [candle(0), candle(1, ""), candle(2, "NaN")]
     p1 = [candle(2, "1.2.3"), candle(3, "-")]
     p1_revised = [candle(2, "7.00000000"), candle(3, "-")]

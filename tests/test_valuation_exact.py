@@ -52,6 +52,8 @@ def expected_rows(txns, candles, mode):
 
 
 def make_data(seed):
+    """Made-up candles and transactions with missing hours, repeated candles,
+    null and zero closes, odd currency codes and negative amounts."""
     rnd = random.Random(seed)
     candles = []
     for h in range(6):
