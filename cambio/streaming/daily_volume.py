@@ -73,19 +73,20 @@ def best_candidate(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterat
     """Keep the best candidate of one transaction; emit -old/+new when it changes."""
     old = tuple(state.get) if state.exists else None
     best = old
+    best_rank = _rank(old) if old is not None else None
     for pdf in batches:
-        for row in pdf[_CHOICE].itertuples(index=False, name=None):
-            row = (int(row[0]) if _clean(row[0]) is not None else None,) + tuple(_clean(v) for v in row[1:])
-            if best is None or _rank(row) < _rank(best):
-                best = row
+        columns = [pdf[c].tolist() for c in _CHOICE]
+        for values in zip(*columns):
+            row = tuple(_clean(v) for v in values)
+            row = (int(row[0]) if row[0] is not None else None,) + row[1:]
+            rank = _rank(row)
+            if best_rank is None or rank < best_rank:
+                best, best_rank = row, rank
     if best is None or best == old:
         return
     state.update(best)
-    out = []
-    if old is not None:
-        out.append((-1, key[0], *old[1:]))
-    out.append((1, key[0], *best[1:]))
-    yield pd.DataFrame(out, columns=["sign", "txn_id", *_CHOICE[1:]])
+    rows = ([(-1, key[0], *old[1:])] if old is not None else []) + [(1, key[0], *best[1:])]
+    yield pd.DataFrame.from_records(rows, columns=["sign", "txn_id", *_CHOICE[1:]])
 
 
 def candidates(stream: DataFrame, rates: DataFrame, history: DataFrame, hot: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from cambio.schemas import RAW_TABLES
@@ -64,11 +63,3 @@ def run_to_end(writer, checkpoint: str):
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     return query
-
-
-def empty_like(df: DataFrame) -> DataFrame:
-    return df.limit(0)
-
-
-def lit_none(dtype: str):
-    return F.lit(None).cast(dtype)
