@@ -165,10 +165,16 @@ def publish(measures: DataFrame) -> DataFrame:
     )
 
 
+#: State store for the per-transaction choices: on disk (RocksDB) rather than
+#: executor memory, since it holds one entry per transaction ever seen.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def run_daily_volume(spark: SparkSession, tables_dir: str, folder: str, max_files_per_trigger: int | None = None,
                      glob: str | None = None) -> DataFrame:
     """Run the stream until drained; return the maintained daily pair volumes."""
     session.prepare(spark)
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     wh_rates = valuation.usdt_rates(staging.clean_rates(tables.rate_candles(spark, tables_dir)))
     history = tables.materialize(
         hist.kyc_history(hist.kyc_snapshot(tables.user_extracts(spark, tables_dir))), f"{folder}/kyc_history"
