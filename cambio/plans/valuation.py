@@ -53,6 +53,16 @@ def usdt_rates_close(stg_rates: DataFrame, quote: str = QUOTE) -> DataFrame:
     )
 
 
+def normalize_rates(stg_rates: DataFrame, quote: str = QUOTE, rate_mode: str = "inverse") -> DataFrame:
+    """Hourly USDT rates in the given mode: ``inverse`` (reciprocal of the
+    close, the default) or ``close`` (the close itself)."""
+    if rate_mode == "inverse":
+        return usdt_rates(stg_rates, quote)
+    if rate_mode == "close":
+        return usdt_rates_close(stg_rates, quote)
+    raise ValueError(f"unknown rate_mode {rate_mode!r}")
+
+
 def attach_rates(stg_txns: DataFrame, rates: DataFrame, broadcast_rows: int | None = None) -> DataFrame:
     """Each transaction with the rate of its source and destination currency in its own hour.
 

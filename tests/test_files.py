@@ -40,3 +40,18 @@ def test_csv_round_trip_and_empty(spark, tmp_path):
     assert Counter(map(tuple, back.collect())) == Counter(map(tuple, df.collect()))
     assert not files.write_csv(df.limit(0), str(tmp_path / "none"))
     assert not (tmp_path / "none").exists()
+
+
+def test_typed_csv_fails_on_mismatch_and_inferred_csv_parses_time(spark, tmp_path):
+    import pytest
+    from pyspark.sql.types import IntegerType, StructField, StructType
+
+    # A made-up seed file with a header, as a warehouse seed would ship.
+    seed = tmp_path / "users.csv"
+    seed.write_text("user_id,kyc_level,created_at\n20,2,2023-06-29T10:00:00.000Z\n21,x,2023-07-01T00:00:00.000Z\n")
+    schema = StructType([StructField("user_id", IntegerType()), StructField("kyc_level", IntegerType())])
+    with pytest.raises(Exception):
+        files.read_csv(spark, str(seed), schema).collect()
+    inferred = files.read_csv_inferred(spark, str(seed), "created_at")
+    assert dict(inferred.dtypes)["created_at"] == "timestamp"
+    assert inferred.count() == 2
