@@ -49,14 +49,16 @@ def validate_extract(
     The key is trimmed of spaces and rows that are then identical count once.
     Returns those distinct rows with ``_valid`` (the key is usable in that
     load) and ``reason`` (why not: ``blank_key``, ``null_<updated_at>`` style
-    reasons from ``required``, or ``conflicting_duplicate``).  A single shuffle
-    on ``(load, key)`` serves the de-duplication and the per-key checks.
+    reasons from ``required``, or ``conflicting_duplicate``).  Copies are
+    removed by an aggregate that runs partially before its shuffle, so a row
+    repeated very many times never crowds one task; the per-key checks then
+    need one shuffle of distinct rows on ``(load, key)``.
     """
     if required is None:
         required = {"kyc_level": "null_level"}
     cols = [c for c in extract.columns if c not in (load_col, key)]
     rows = extract.select(load_col, strip_spaces(key).alias(key), *cols)
-    distinct = rows.repartition(load_col, key).dropDuplicates([load_col, key, *cols])
+    distinct = rows.dropDuplicates([load_col, key, *cols])
     per_key = Window.partitionBy(load_col, key)
     row_bad = (F.col(key) == "") | F.col(updated_at).isNull()
     reason = F.when(F.col(key) == "", "blank_key").when(F.col(updated_at).isNull(), f"null_{updated_at}")

@@ -2,9 +2,10 @@
 
 A key with more rows than one task should handle (``rows_per_task``) is split
 into ``ceil(rows / rows_per_task)`` buckets: each of its rows on the large side
-goes to one bucket, chosen by a hash of the row so that a retried task makes
-the same choice, and the few rows of that key on the other side are copied to
-every bucket.  Keys below the limit keep bucket 0.  The table of hot keys is
+goes to one bucket, chosen by a hash of the row and of the input partition it
+was read from (so even exact copies of one row spread over buckets, and a
+retried task, reading the same partition, makes the same choice), and the few
+rows of that key on the other side are copied to every bucket.  Keys below the limit keep bucket 0.  The table of hot keys is
 small by construction: fewer than ``rows(large side) / rows_per_task`` keys can
 exceed the limit, so broadcasting it is safe.
 """
@@ -59,7 +60,7 @@ def salted_join(
         hot = hot_keys(large, keys, rows_per_task)
     hot = F.broadcast(hot)
     large_cols = large.columns
-    row_hash = F.xxhash64(*[F.col(c) for c in large_cols])
+    row_hash = F.xxhash64(*[F.col(c) for c in large_cols], F.spark_partition_id())
     big = (
         large.join(hot, list(keys), "left")
         .withColumn("_salt", F.when(F.col("_buckets").isNull(), F.lit(0)).otherwise(F.pmod(row_hash, F.col("_buckets"))))

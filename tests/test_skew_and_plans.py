@@ -53,3 +53,14 @@ def test_filters_reach_the_scan(spark, small_tables):
     assert "ReadSchema" in text or "FileScan" in text
     users = current_extract(wh.raw("user_extracts")).select("user_id")
     assert "ReadSchema: struct<load_at:timestamp,user_id:string>" in users._jdf.queryExecution().executedPlan().toString()
+
+
+def test_copies_of_one_row_spread_over_buckets(spark):
+    from cambio.operators.skew import hot_keys
+
+    copies = spark.range(0, 4000, numPartitions=8).select(F.lit("hot").alias("k"), F.lit(1).alias("v"))
+    small = spark.createDataFrame([("hot", 7)], "k string, w int")
+    joined = salted_join(copies, small, ["k"], "inner", rows_per_task=500)
+    assert joined.count() == 4000
+    hot = hot_keys(copies, ["k"], 500).collect()
+    assert hot[0]["_buckets"] == 8
