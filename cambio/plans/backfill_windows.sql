@@ -19,10 +19,13 @@ WITH currencies AS (
     SELECT epoch_ms(date_trunc('day', min(created_at))) AS s,
            epoch_ms(date_trunc('day', max(created_at)) + INTERVAL 1 DAY) AS e
     FROM exchange_txns
+), numbered AS (
+    SELECT symbol, unnest(range(0, 50)) AS k FROM symbols
 ), windows AS (
-    SELECT symbol, CAST(k AS INTEGER) AS window_no, s + k * 2592000000 AS start_ms, e
-    FROM symbols, bounds, range(0, 50) AS t(k)
-    WHERE s + k * 2592000000 < e
+    SELECT symbol, CAST(k AS INTEGER) AS window_no, (SELECT s FROM bounds) + k * 2592000000 AS start_ms
+    FROM numbered
+    WHERE (SELECT s FROM bounds) + k * 2592000000 < (SELECT e FROM bounds)
 )
-SELECT symbol, window_no, CAST(start_ms AS BIGINT) AS start_ms, CAST(least(start_ms + 2592000000, e) AS BIGINT) AS end_ms
+SELECT symbol, window_no, CAST(start_ms AS BIGINT) AS start_ms,
+       CAST(least(start_ms + 2592000000, (SELECT e FROM bounds)) AS BIGINT) AS end_ms
 FROM windows

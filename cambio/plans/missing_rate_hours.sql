@@ -6,8 +6,9 @@ WITH rates AS (
     SELECT date_trunc('day', min(created_at)) AS s, date_trunc('day', max(created_at)) + INTERVAL 1 DAY AS e
     FROM exchange_txns
 ), grid AS (
-    SELECT c.base_currency, unnest(generate_series(b.s, b.e - INTERVAL 1 HOUR, INTERVAL 1 HOUR)) AS hour_start
-    FROM (SELECT DISTINCT base_currency FROM rates) c, bounds b
+    SELECT base_currency,
+           unnest(generate_series((SELECT s FROM bounds), (SELECT e FROM bounds) - INTERVAL 1 HOUR, INTERVAL 1 HOUR)) AS hour_start
+    FROM (SELECT DISTINCT base_currency FROM rates)
 )
 SELECT g.base_currency, g.hour_start
 FROM grid g
