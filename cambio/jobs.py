@@ -12,11 +12,15 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cambio import session
+from cambio.operators.zorder import zorder
 from cambio.plans import history as hist
-from cambio.plans import marts, quality, staging, valuation
-from cambio.sources import tables
+from cambio.plans import marts, quality, rates, staging, valuation
+from cambio.plans.snapshots import advance_snapshot, first_load_snapshot, latest_load_changes, upsert_current_users
+from cambio.schemas import RATE_CANDLES
+from cambio.sources import files, tables
 
 
 class Warehouse:
@@ -253,40 +257,49 @@ def approx_daily_usd_quantiles(spark: SparkSession, tables_dir: str) -> DataFram
 
 # checks ----------------------------------------------------------------------
 def check_unique_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged transaction ids found in more than one row."""
     return quality.unique_transactions(_wh(spark, tables_dir).stg_transactions)
 
 
 def check_unique_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User ids found in more than one row of the latest extract."""
     return quality.unique_users(_wh(spark, tables_dir).stg_users)
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Null counts of the required staged columns."""
     wh = _wh(spark, tables_dir)
     return quality.not_null(wh.stg_users, wh.stg_transactions, wh.stg_rates)
 
 
 def check_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged transactions whose user is not in the latest extract."""
     wh = _wh(spark, tables_dir)
     return quality.orphan_transactions(wh.stg_transactions, wh.stg_users)
 
 
 def check_non_negative(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact rows with a negative USD value."""
     return quality.negative_usd(_wh(spark, tables_dir).fact)
 
 
 def check_kyc_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact rows after 2024 without a KYC level (none by construction)."""
     return quality.unknown_kyc(_wh(spark, tables_dir).fact)
 
 
 def check_kyc_known_keep_unmatched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions after 2024 without a KYC level in force."""
     return quality.unknown_kyc(_wh(spark, tables_dir).fact_keep_unmatched)
 
 
 def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest-extract rows with a KYC level outside 0-3."""
     return quality.unaccepted_levels(_wh(spark, tables_dir).stg_users)
 
 
 def check_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole check suite as one report with pass flags."""
     wh = _wh(spark, tables_dir)
     return quality.check_report(wh.stg_users, wh.stg_transactions, wh.stg_rates, wh.fact)
 
@@ -294,30 +307,22 @@ def check_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 # incremental user tables -------------------------------------------------------
 def kyc_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The type-2 KYC snapshot, advanced load by load with persisted state."""
-    from cambio.plans.snapshots import advance_snapshot
-
     wh = _wh(spark, tables_dir)
     return advance_snapshot(wh.spark, wh.raw("user_extracts"), f"{wh.work_dir}/snapshot_users")
 
 
 def snapshot_first_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The snapshot created from the earliest extract."""
-    from cambio.plans.snapshots import first_load_snapshot
-
     return first_load_snapshot(_wh(spark, tables_dir).raw("user_extracts"))
 
 
 def snapshot_changes_latest_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Versions the latest extract inserts and closes."""
-    from cambio.plans.snapshots import latest_load_changes
-
     return latest_load_changes(_wh(spark, tables_dir).raw("user_extracts"))
 
 
 def current_users_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current user table merged by key from every extract in load order."""
-    from cambio.plans.snapshots import upsert_current_users
-
     wh = _wh(spark, tables_dir)
     return upsert_current_users(wh.spark, wh.raw("user_extracts"), f"{wh.work_dir}/current_users")
 
@@ -330,31 +335,23 @@ def _rate_inputs(spark: SparkSession, tables_dir: str):
 
 def transaction_currencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Destination currencies that need rates, as stored."""
-    from cambio.plans import rates
-
     _, txns, _, _ = _rate_inputs(spark, tables_dir)
     return rates.transaction_currencies(txns).orderBy("currency")
 
 
 def transaction_time_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole-day time range of the transactions."""
-    from cambio.plans import rates
-
     _, txns, _, _ = _rate_inputs(spark, tables_dir)
     return rates.time_bounds(txns)
 
 
 def tradable_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """USDT trading pairs of the latest listing."""
-    from cambio.plans import rates
-
     _, _, listings, _ = _rate_inputs(spark, tables_dir)
     return rates.tradable_pairs(listings)
 
 
 def _classified(spark: SparkSession, tables_dir: str):
-    from cambio.plans import rates
-
     wh, txns, listings, _ = _rate_inputs(spark, tables_dir)
     return rates.classify_currencies(rates.transaction_currencies(txns), rates.tradable_pairs(listings)), txns
 
@@ -367,8 +364,6 @@ def classify_currencies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def backfill_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Candle request windows per supported symbol."""
-    from cambio.plans import rates
-
     classified, txns = _classified(spark, tables_dir)
     start, end = rates.bounds_values(txns)
     return rates.backfill_windows(classified, start, end)
@@ -376,24 +371,18 @@ def backfill_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decode_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed candles of every landed page."""
-    from cambio.plans import rates
-
     _, _, _, pages = _rate_inputs(spark, tables_dir)
     return rates.decode_candles(pages)
 
 
 def stitch_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One candle per symbol and hour, the latest landed page winning."""
-    from cambio.plans import rates
-
     _, _, _, pages = _rate_inputs(spark, tables_dir)
     return rates.stitch_pages(rates.decode_candles(pages))
 
 
 def peg_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly USDT/USDT series over the transaction range."""
-    from cambio.plans import rates
-
     _, txns, _, _ = _rate_inputs(spark, tables_dir)
     start, end = rates.bounds_values(txns)
     return rates.peg_series(rates.transaction_currencies(txns), start, end)
@@ -402,9 +391,6 @@ def peg_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rate_table_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the rate table from landed payloads, save it per currency as JSON
     Lines and combined as one CSV, and return the combined rows."""
-    from cambio.plans import rates
-    from cambio.sources import files
-
     wh, txns, listings, pages = _rate_inputs(spark, tables_dir)
     built = rates.build_rates(txns, listings, pages)
     files.write_candles_jsonl(built, f"{wh.work_dir}/rates_jsonl")
@@ -415,8 +401,6 @@ def rate_table_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rate_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Candles per currency and whether it loaded, failed or is unsupported."""
-    from cambio.plans import rates
-
     classified, txns = _classified(spark, tables_dir)
     _, _, listings, pages = _rate_inputs(spark, tables_dir)
     built = rates.build_rates(txns, listings, pages)
@@ -425,12 +409,8 @@ def rate_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rates_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save the built rate table as one CSV data set and read it back typed."""
-    from cambio.plans import rates
-    from cambio.schemas import RATE_CANDLES
-    from cambio.sources import files, tables as tbl
-
     wh, txns, listings, pages = _rate_inputs(spark, tables_dir)
-    built = tbl.materialize(rates.build_rates(txns, listings, pages), f"{wh.work_dir}/rates_built")
+    built = tables.materialize(rates.build_rates(txns, listings, pages), f"{wh.work_dir}/rates_built")
     folder = f"{wh.work_dir}/rates_csv"
     if not files.write_csv(built, folder):
         return built.limit(0)
@@ -439,8 +419,6 @@ def rates_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def candle_jsonl_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save the candles as JSON Lines per currency and scan them back."""
-    from cambio.sources import files
-
     wh = _wh(spark, tables_dir)
     folder = f"{wh.work_dir}/candles_jsonl"
     files.write_candles_jsonl(wh.raw("rate_candles"), folder)
@@ -449,8 +427,6 @@ def candle_jsonl_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def missing_rate_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hours of the transaction range in which a rated currency has no candle."""
-    from cambio.plans import rates
-
     wh = _wh(spark, tables_dir)
     start, end = rates.bounds_values(wh.raw("exchange_txns"))
     return rates.missing_hours(wh.usdt_rates, start, end)
@@ -472,8 +448,6 @@ def table_health(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def partitioned_fact_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the fact partitioned by transaction date; rows per partition."""
-    from pyspark.sql import functions as F
-
     wh = _wh(spark, tables_dir)
     path = f"{wh.work_dir}/fct_transactions_by_date"
     tables.write_table(wh.fact, path, partition_by=["transaction_date"])
@@ -482,8 +456,6 @@ def partitioned_fact_write(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fact_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the fact Z-ordered on (user_id, created_at) and read it back."""
-    from cambio.operators.zorder import zorder
-
     wh = _wh(spark, tables_dir)
     path = f"{wh.work_dir}/fct_transactions_zorder"
     tables.write_table(zorder(wh.fact, ["user_id", "created_at"]), path)
@@ -493,8 +465,6 @@ def fact_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rate_table_build_both_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rate table built for source and destination currencies alike, so
     that the preferred source leg of a valuation can find its rate."""
-    from cambio.plans import rates
-
     _, txns, listings, pages = _rate_inputs(spark, tables_dir)
     return rates.build_rates(txns, listings, pages, legs=("source", "destination"))
 
