@@ -94,11 +94,19 @@ class Warehouse:
             self.valued, self.history, keep_unmatched=keep_unmatched, user_counts_from=self.stg_transactions
         )
 
+    @cached_property
+    def fact_plan(self) -> DataFrame:
+        """The fact as a plan, for jobs that read it once.
+
+        Its ranking is a total order, so computing it again gives the same rows.
+        """
+        return marts.transaction_fact(self.matched())
+
     @cached_property
     def fact(self) -> DataFrame:
-        """The fact, written once under the work folder and read back."""
-        built = marts.transaction_fact(self.matched())
-        return tables.materialize(built, f"{self.work_dir}/fct_transactions")
+        """The fact, written once under the work folder and read back by
+        jobs that read it more than once."""
+        return tables.materialize(self.fact_plan, f"{self.work_dir}/fct_transactions")
 
     @cached_property
     def fact_keep_unmatched(self) -> DataFrame:
@@ -206,17 +214,17 @@ def transaction_fact_keep_unmatched(spark: SparkSession, tables_dir: str) -> Dat
 
 def daily_pair_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily counts and completed USD volume per currency pair."""
-    return marts.daily_pair_volume(_wh(spark, tables_dir).fact)
+    return marts.daily_pair_volume(_wh(spark, tables_dir).fact_plan)
 
 
 def monthly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly completed volume, count, active users, average size."""
-    return marts.monthly_volume(_wh(spark, tables_dir).fact)
+    return marts.monthly_volume(_wh(spark, tables_dir).fact_plan)
 
 
 def activity_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user: transaction counts, first/last time, completed volume."""
-    return marts.activity_rollup(_wh(spark, tables_dir).fact)
+    return marts.activity_rollup(_wh(spark, tables_dir).fact_plan)
 
 
 def user_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -232,12 +240,12 @@ def kyc_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def volume_by_kyc_level(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly completed volume per historical KYC level."""
-    return marts.volume_by_kyc_level(_wh(spark, tables_dir).fact)
+    return marts.volume_by_kyc_level(_wh(spark, tables_dir).fact_plan)
 
 
 def quarterly_pair_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarterly completed volume per currency pair."""
-    return marts.quarterly_pair_volume(_wh(spark, tables_dir).fact)
+    return marts.quarterly_pair_volume(_wh(spark, tables_dir).fact_plan)
 
 
 def valuation_coverage_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -247,12 +255,12 @@ def valuation_coverage_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_monthly_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct active users per month."""
-    return marts.approx_monthly_active_users(_wh(spark, tables_dir).fact)
+    return marts.approx_monthly_active_users(_wh(spark, tables_dir).fact_plan)
 
 
 def approx_daily_usd_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 95th percentile of completed USD values."""
-    return marts.approx_daily_usd_quantiles(_wh(spark, tables_dir).fact)
+    return marts.approx_daily_usd_quantiles(_wh(spark, tables_dir).fact_plan)
 
 
 # checks ----------------------------------------------------------------------
@@ -280,17 +288,17 @@ def check_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_non_negative(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact rows with a negative USD value."""
-    return quality.negative_usd(_wh(spark, tables_dir).fact)
+    return quality.negative_usd(_wh(spark, tables_dir).fact_plan)
 
 
 def check_kyc_known(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact rows after 2024 without a KYC level (none by construction)."""
-    return quality.unknown_kyc(_wh(spark, tables_dir).fact)
+    return quality.unknown_kyc(_wh(spark, tables_dir).fact_plan)
 
 
 def check_kyc_known_keep_unmatched(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions after 2024 without a KYC level in force."""
-    return quality.unknown_kyc(_wh(spark, tables_dir).fact_keep_unmatched)
+    return quality.unknown_kyc(marts.transaction_fact(_wh(spark, tables_dir).matched(keep_unmatched=True)))
 
 
 def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -450,7 +458,7 @@ def partitioned_fact_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the fact partitioned by transaction date; rows per partition."""
     wh = _wh(spark, tables_dir)
     path = f"{wh.work_dir}/fct_transactions_by_date"
-    tables.write_table(wh.fact, path, partition_by=["transaction_date"])
+    tables.write_table(wh.fact_plan, path, partition_by=["transaction_date"])
     return tables.read_table(wh.spark, path).groupBy("transaction_date").agg(F.count(F.lit(1)).alias("rows"))
 
 
