@@ -10,7 +10,6 @@ one version per micro-batch, so a re-run batch rewrites the same version.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cambio import session
 from cambio.plans import rates
