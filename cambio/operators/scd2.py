@@ -168,6 +168,25 @@ def scd2_apply(
     return closed.unionByName(moved)
 
 
+def advance_open(
+    previous: DataFrame,
+    load: DataFrame,
+    run_at,
+    key: str = "user_id",
+    updated_at: str = "updated_at",
+    invalidate_deletes: bool = True,
+) -> DataFrame:
+    """The open versions of ``previous`` after one load: untouched ones, the
+    ones the load closes (with their end) and the ones it adds.
+
+    Together with the already-closed versions this is ``scd2_apply``; kept
+    apart, it lets a persisted snapshot append closed versions and rewrite
+    only the open ones.
+    """
+    run_at = run_at if isinstance(run_at, Column) else F.lit(run_at).cast("timestamp")
+    return _advance(previous, load, run_at, key, updated_at, invalidate_deletes).drop("change")
+
+
 def scd2_changes(
     previous: DataFrame,
     load: DataFrame,

@@ -24,29 +24,50 @@ def advance_snapshot(spark: SparkSession, extracts: DataFrame, state_dir: str, l
 
     All pending loads are validated in one pass: their invalid rows go to
     ``<state_dir>/quarantine`` and their keys to ``<state_dir>/keys``, both
-    partitioned by load (re-running replaces the same partitions).  Then each
-    load in turn reads its own key partition (partition pruning), meets the
-    open versions in one join and writes the next snapshot version; progress
-    is logged, so a stopped run resumes from the last persisted load.
+    partitioned by load (re-running replaces the same partitions).  Closed
+    versions never change again, so each load appends the versions it closes
+    to ``<state_dir>/closed/closed_in=<n>`` and writes only the versions that
+    were open before it or that it adds (``<state_dir>/open/v=<n>``, where the
+    ones it closed carry their end): a load costs in proportion to the
+    open versions and the load, not to all history.  Progress is logged, so a
+    stopped run resumes from the last persisted load and re-running a load
+    rewrites the same folders.
     """
     loads = load_times(extracts) if loads is None else loads
     empty = scd2.empty_snapshot(extracts.select(*EXTRACT_COLUMNS))
     log = LoadLog(spark, state_dir)
     done = log.applied()
-    pending = [at for at in loads if not done or at > done[-1][1]]
+    last_no, last_at = done[-1] if done else (0, None)
+    pending = [at for at in loads if last_at is None or at > last_at]
     if pending:
         classified = classify_extracts(_pending(extracts, pending))
         tables.write_table(
             scd2.quarantined(classified).select(*EXTRACT_COLUMNS, "reason"), f"{state_dir}/quarantine", partition_by=["load_at"]
         )
         tables.write_table(scd2.keys_per_load(classified), f"{state_dir}/keys", partition_by=["load_at"])
+    def still_open(moved: DataFrame) -> DataFrame:
+        return moved.filter(F.col("scd_valid_to").isNull()).select(*SNAPSHOT_COLUMNS)
 
-    def step(previous, load_no, load_at):
+    open_now = still_open(spark.read.parquet(f"{state_dir}/open/v={last_no}")) if last_no else empty
+    for load_at in pending:
+        no = last_no + 1
         keyed = spark.read.parquet(f"{state_dir}/keys").filter(load_filter(load_at))
-        return scd2.scd2_apply(previous if previous is not None else empty, keyed, load_at).select(*SNAPSHOT_COLUMNS)
-
-    state = log.run(loads, step)
-    return (state if state is not None else empty).select(*SNAPSHOT_COLUMNS)
+        moved = tables.materialize(scd2.advance_open(open_now, keyed, load_at), f"{state_dir}/open/v={no}")
+        closed = moved.filter(F.col("scd_valid_to").isNotNull()).withColumn("closed_in", F.lit(no))
+        tables.write_table(closed, f"{state_dir}/closed", partition_by=["closed_in"])
+        open_now = still_open(moved)
+        log.record(no, load_at)
+        last_no = no
+    if not last_no:
+        return empty.select(*SNAPSHOT_COLUMNS)
+    closed_all = spark.read.schema(_closed_schema(empty)).parquet(f"{state_dir}/closed").filter(F.col("closed_in") <= last_no)
+    return closed_all.select(*SNAPSHOT_COLUMNS).unionByName(open_now)
+
+
+def _closed_schema(empty: DataFrame):
+    from pyspark.sql.types import IntegerType, StructField, StructType
+
+    return StructType(empty.select(*SNAPSHOT_COLUMNS).schema.fields + [StructField("closed_in", IntegerType())])
 
 
 def first_load_snapshot(extracts: DataFrame) -> DataFrame:
