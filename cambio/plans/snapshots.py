@@ -53,8 +53,8 @@ def advance_snapshot(spark: SparkSession, extracts: DataFrame, state_dir: str, l
         no = last_no + 1
         keyed = spark.read.parquet(f"{state_dir}/keys").filter(load_filter(load_at))
         moved = tables.materialize(scd2.advance_open(open_now, keyed, load_at), f"{state_dir}/open/v={no}")
-        closed = moved.filter(F.col("scd_valid_to").isNotNull()).withColumn("closed_in", F.lit(no))
-        tables.write_table(closed, f"{state_dir}/closed", partition_by=["closed_in"])
+        closed = moved.filter(F.col("scd_valid_to").isNotNull())
+        tables.write_table(closed, f"{state_dir}/closed/closed_in={no}")
         open_now = still_open(moved)
         log.record(no, load_at)
         last_no = no
