@@ -7,12 +7,26 @@ flat form.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+import zlib
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cambio.llm import exact_dedup, mixing, simhash
-from cambio.llm.common import read
-from cambio.session import prepare
+from cambio.llm import exact_dedup, language, mixing, pieces, quality, simhash, token_files, toxicity
+from cambio.llm.common import persist, read
+from cambio.session import prepare, run_folder
+
+
+def held_out(parts: int, part: int) -> Column:
+    """Whether a document is kept from training: one of ``parts`` by its id; always without an id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part, F.lit(True))
+
+
+def labels(spark: SparkSession, tables_dir: str, column: str) -> DataFrame:
+    """One ``label`` per doc_id; the larger if a document has two."""
+    return read(spark, tables_dir, "labels").groupBy("doc_id").agg(F.max(column).alias("label"))
 
 
 def archive_and_batch(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -38,3 +52,48 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     archive, batch = archive_and_batch(read(prepare(spark), tables_dir, "documents"))
     found = exact_dedup.duplicates(batch, archive)
     return found.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+
+
+def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, and the text that they decode to."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = read(prepare(spark), tables_dir, "documents").select("doc_id", "text")
+    encoded = pieces.encode(docs, model).select("doc_id", "piece_ids")
+    return pieces.decode(encoded, model).select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), "decoded")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the labelled ones that are not held out."""
+    docs = persist(quality.described(read(prepare(spark), tables_dir, "documents")), "quality").withColumn("held_out", held_out(4, 2))
+    model = quality.fit(docs.filter("not held_out").join(labels(spark, tables_dir, "quality"), "doc_id"))
+    scored = docs.select("doc_id", "held_out", quality.score(model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document with its nearest examples, learned from labelled ones that are not held out."""
+    docs = read(prepare(spark), tables_dir, "documents").select("doc_id", "text").withColumn("held_out", held_out(5, 0))
+    examples = toxicity.fit(docs.filter("not held_out").join(labels(spark, tables_dir, "toxic"), "doc_id"))
+    scored = docs.select("doc_id", "held_out", toxicity.score(examples).alias("judged"))
+    return scored.select("doc_id", "held_out", "judged.*", (F.col("judged.score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from those that are not held out."""
+    docs = read(prepare(spark), tables_dir, "documents").withColumn("held_out", held_out(4, 2))
+    net = language.fit(docs.filter("not held_out"))
+    guessed = docs.select("doc_id", "held_out", language.predict(net).alias("guess"))
+    return guessed.select("doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score")
+
+
+def token_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place, length and checksum of every document's tokens, from token files written for all documents."""
+    folder = run_folder(prepare(spark), "token_files")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_files.write(read(spark, tables_dir, "documents"), folder, tokenizer, end_id=1)
+
+    @F.arrow_udf("long")
+    def checksum(lists: pa.Array) -> pa.Array:
+        return pa.array([zlib.crc32(ids.values.to_numpy().astype("<u4").tobytes()) for ids in lists], pa.int64())
+
+    return token_files.read(spark, folder).select("doc_id", "start", "n_tokens", checksum("tokens").alias("ids_crc32"))
