@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,3 +53,21 @@ def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     key = free_name(docs, "row_key")
     kept = keys.select(F.col("row_key").alias(key))
     return docs.withColumn(key, row_key()).join(kept, key, "left_semi").dropDuplicates([key]).select(*docs.columns)
+
+
+class Remembered(dict):
+    """What ``make`` gave for recent keys: twice ``size`` at most, the ones used last staying longest."""
+
+    def __init__(self, make: Callable, size: int):
+        super().__init__()
+        self.make, self.size, self.older = make, size, {}
+
+    def __missing__(self, key):
+        if len(self) >= self.size:
+            self.older = dict(self)
+            self.clear()
+        value = self.older.get(key)
+        if value is None:
+            value = self.make(key)
+        self[key] = value
+        return value

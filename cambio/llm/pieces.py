@@ -20,11 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cambio.llm.common import free_name
+from cambio.llm.common import Remembered, free_name
 
 SPACE = "▁"
-#: Stretches between spaces whose ids a worker remembers, at most.
-REMEMBERED = 1_000_000
+#: Words whose ids a worker remembers, in each of two generations.
+REMEMBERED = 500_000
 
 
 class Pieces:
@@ -46,39 +46,48 @@ class Pieces:
         self.longest = max(map(len, self.id))
         #: Characters that some piece holds side by side; between others every path has a boundary.
         self.joined = {p[i : i + 2] for p in self.id for i in range(len(p) - 1)}
-        self.follows = lru_cache(1 << 20)(self._follows)
-        self.known: dict[str, bytes] = {}
+        self.follows = Remembered(self._follows, REMEMBERED // 4)
+        self.words = Remembered(lambda word: np.fromiter(self.stream(word.replace(" ", SPACE)), "<u4").tobytes(), REMEMBERED)
 
-    def _follows(self, left: str, right: str) -> bool:
-        """Whether merging the characters of ``left + right`` ends in these two pieces."""
+    def _follows(self, pair: tuple[str, str]) -> bool:
+        """Whether merging the characters of both pieces, written together, gives them back."""
+        left, right = pair
+        never, rank = float("inf"), self.rank
         parts = list(left + right)
-        rank, never = self.rank.get, float("inf")
+        ranks = [rank.get(a + b, never) for a, b in zip(parts, parts[1:])]
         while len(parts) > 2:
-            best, at = min((rank(parts[i] + parts[i + 1], never), i) for i in range(len(parts) - 1))
+            best = min(ranks)
             if best == never:
                 return False
+            at = ranks.index(best)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == [left, right] and left + right not in self.id
+            del ranks[at]
+            if at:
+                ranks[at - 1] = rank.get(parts[at - 1] + parts[at], never)
+            if at < len(ranks):
+                ranks[at] = rank.get(parts[at] + parts[at + 1], never)
+        return parts[0] == left and ranks[0] == never
 
     def stream(self, text: str) -> Iterator[int]:
         """Ids of ``text`` (spaces already replaced), given out as soon as they are final."""
+        ids, joined, follows = self.id, self.joined, self.follows
         ends: dict[int, tuple[str, int]] = {}  # position: the piece that ends there and where it begins
         final = 0
         for at in range(1, len(text) + 1):
             for begin in range(max(final, at - self.longest), at):
                 piece = text[begin:at]
-                if (piece in self.id or begin == at - 1) and (begin == final or begin in ends and self.follows(ends[begin][0], piece)):
+                if (piece in ids or begin == at - 1) and (begin == final or follows[ends[begin][0], piece]):
                     ends[at] = piece, begin
                     break
-            if at == len(text) or text[at - 1 : at + 1] not in self.joined:
+            if text[at - 1 : at + 1] not in joined:
                 # No piece reaches over this position: all paths meet here.
                 path, to = [], at
                 while to > final:
                     piece, to = ends[to]
                     path.append(piece)
                 for piece in reversed(path):
-                    if piece in self.id:
-                        yield self.id[piece]
+                    if piece in ids:
+                        yield ids[piece]
                     else:
                         yield from (self.byte[b] for b in piece.encode())
                 ends.clear()
@@ -86,16 +95,9 @@ class Pieces:
 
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of ``text``; none for a null or empty one."""
-        known, out = self.known, []
         # No piece has a space after another character, so words can be remembered with the spaces before them.
-        for word in re.findall(" +[^ ]*", " " + text.replace(SPACE, " ")) if text else ():
-            ids = known.get(word)
-            if ids is None:
-                if len(known) >= REMEMBERED:
-                    known.clear()
-                ids = known[word] = np.fromiter(self.stream(word.replace(" ", SPACE)), "<u4").tobytes()
-            out.append(ids)
-        return np.frombuffer(b"".join(out), "<u4")
+        words = re.findall(" +[^ ]*", " " + text.replace(SPACE, " ")) if text else ()
+        return np.frombuffer(b"".join(map(self.words.__getitem__, words)), "<u4")
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ``ids`` stand for; control and unknown ids stand for nothing."""

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cambio.llm import exact_dedup, language, mixing, pieces, quality, simhash, token_files, toxicity
+from cambio.llm import exact_dedup, hamming_index, language, mixing, ngram_model, pieces, quality, simhash, token_files, toxicity
 from cambio.llm.common import persist, read
 from cambio.session import prepare, run_folder
 
@@ -96,4 +96,17 @@ def token_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     def checksum(lists: pa.Array) -> pa.Array:
         return pa.array([zlib.crc32(ids.values.to_numpy().astype("<u4").tobytes()) for ids in lists], pa.int64())
 
-    return token_files.read(spark, folder).select("doc_id", "start", "n_tokens", checksum("tokens").alias("ids_crc32"))
+    rows = token_files.read(spark, folder).select("doc_id", "position", "n_tokens", checksum("tokens").alias("ids_crc32"))
+    return token_files.with_start(rows).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def text_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under a bigram model of those that are not held out."""
+    docs = read(prepare(spark), tables_dir, "documents").withColumn("held_out", held_out(7, 2))
+    return ngram_model.score(docs, "not held_out").withColumn("held_out", ~F.col("learned")).drop("learned")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = read(prepare(spark), tables_dir, "embeddings")
+    return hamming_index.nearest(vectors, vectors.filter("vec_id % 20 = 0"), 20)

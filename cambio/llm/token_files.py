@@ -16,8 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Words whose ids a worker remembers, at most.
-REMEMBERED = 1_000_000
+from cambio.llm.common import Remembered
+
+#: Words whose ids a worker remembers, in each of two generations.
+REMEMBERED = 500_000
 LAYOUT = {
     "compression": "zstd",
     "parquet.writer.version": "v2",
@@ -30,26 +32,20 @@ LAYOUT = {
 
 
 class Encoder:
-    """A tokenizer that never joins words across white space, asked once for each word."""
+    """A tokenizer that ignores case and never joins words across white space, asked once for each word."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
+        tokenizer = Tokenizer.from_file(path)
+        self.words = Remembered(lambda word: np.array(tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes(), REMEMBERED)
 
-    def encode_batch(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text, as little-endian 32-bit numbers in a row."""
-        split = [(t or "").encode().split() for t in texts]
-        if len(self.known) >= REMEMBERED:
-            self.known.clear()
-        known = self.known
-        new = list({w for words in split for w in words if w not in known})
-        for at in range(0, len(new), 10_000):
-            words = new[at : at + 10_000]
-            for word, found in zip(words, self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)):
-                known[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+    def encode(self, text: str | None) -> bytes:
+        """Ids of ``text``, as little-endian 32-bit numbers in a row."""
+        data = (text or "").encode()
+        # The names of special tokens are the one thing that depends on case.
+        words = (data if b"<|" in data else data.lower()).split()
+        return b"".join(map(self.words.__getitem__, words))
 
 
 @lru_cache(1)
@@ -69,7 +65,8 @@ def write(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> None:
     @F.arrow_udf("array<int>")
     def tokens(texts: pa.Array) -> pa.Array:
         end = np.array([end_id], "<u4").tobytes()
-        found = [ids + end for ids in load(tokenizer).encode_batch(texts.to_pylist())]
+        encode = load(tokenizer).encode
+        found = [encode(t) + end for t in texts.to_pylist()]
         ends = np.cumsum([0, *(len(x) // 4 for x in found)])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
 
@@ -86,18 +83,20 @@ def write(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> None:
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:
-    """doc_id, start (tokens of all documents before), n_tokens and tokens of the files in ``folder``.
+    """doc_id, position, n_tokens and tokens of the files in ``folder``; columns not selected are not read."""
+    return spark.read.parquet(folder)
+
 
-    Selecting no tokens reads none.
+def with_start(rows: DataFrame) -> DataFrame:
+    """Add ``start``, the number of tokens in all documents before, to all rows of ``read``.
+
+    The rows are sorted within the parts that they were written in, so leave the
+    tokens out, or replace them by what is to be known of them, before.
     """
-    files = spark.read.parquet(folder).withColumn("part", F.shiftright("position", 33))
-    sizes = files.groupBy("part").agg(F.sum("n_tokens").alias("part_tokens"))
+    rows = rows.withColumn("part", F.shiftright("position", 33))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = sizes.select("part", F.coalesce(F.sum("part_tokens").over(before), F.lit(0)).alias("part_start"))
+    sizes = rows.groupBy("part").agg(F.sum("n_tokens").alias("size"))
+    parts = sizes.select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("part_start"))
     within = Window.partitionBy("part").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    starts = files.select("part", "position", (F.sum("n_tokens").over(within) - F.col("n_tokens")).alias("inner_start"))
-    # Lengths are summed up without the tokens, which then need not be sorted.
-    return (
-        files.join(starts.join(parts, "part").select("position", (F.col("part_start") + F.col("inner_start")).alias("start")), "position")
-        .select("doc_id", "start", "n_tokens", "tokens")
-    )
+    start = F.col("part_start") + F.sum("n_tokens").over(within) - F.col("n_tokens")
+    return rows.join(parts, "part").withColumn("start", start).drop("part", "part_start")
