@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cambio import session
+from cambio.operators.scd2 import merge_changes
 from cambio.operators.zorder import zorder
 from cambio.plans import history as hist
 from cambio.plans import marts, quality, rates, staging, valuation
@@ -23,6 +24,10 @@ from cambio.schemas import RATE_CANDLES
 from cambio.sources import files, tables
 
 
+#: Candle request windows per symbol that the acquisition job allows.
+MAX_WINDOWS = 50
+
+
 class Warehouse:
     """Lazily built layers of the warehouse over one folder of raw tables."""
 
@@ -307,9 +312,10 @@ def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole check suite as one report with pass flags."""
+    """The whole check suite as one report with pass flags, published as a table."""
     wh = _wh(spark, tables_dir)
-    return quality.check_report(wh.stg_users, wh.stg_transactions, wh.stg_rates, wh.fact)
+    report = quality.check_report(wh.stg_users, wh.stg_transactions, wh.stg_rates, wh.fact)
+    return tables.materialize(report, f"{wh.work_dir}/check_report")
 
 
 # incremental user tables -------------------------------------------------------
@@ -325,8 +331,12 @@ def snapshot_first_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def snapshot_changes_latest_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Versions the latest extract inserts and closes."""
-    return latest_load_changes(_wh(spark, tables_dir).raw("user_extracts"))
+    """Versions the latest extract inserts and closes, merged into the snapshot table."""
+    wh = _wh(spark, tables_dir)
+    before, changes = latest_load_changes(wh.raw("user_extracts"))
+    changes = tables.materialize(changes, f"{wh.work_dir}/snapshot_changes")
+    tables.write_table(merge_changes(before, changes), f"{wh.work_dir}/snapshot_users")
+    return changes.select("user_id", "kyc_level", "scd_valid_from", "scd_valid_to", "change")
 
 
 def current_users_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -374,7 +384,7 @@ def backfill_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Candle request windows per supported symbol."""
     classified, txns = _classified(spark, tables_dir)
     start, end = rates.bounds_values(txns)
-    return rates.backfill_windows(classified, start, end)
+    return rates.backfill_windows(classified, start, end, max_windows=MAX_WINDOWS)
 
 
 def decode_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -398,12 +408,15 @@ def peg_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rate_table_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the rate table from landed payloads, save it per currency as JSON
-    Lines and combined as one CSV, and return the combined rows."""
+    Lines and combined as one CSV, with a report of what was covered, and return
+    the combined rows."""
     wh, txns, listings, pages = _rate_inputs(spark, tables_dir)
     built = rates.build_rates(txns, listings, pages)
     files.write_candles_jsonl(built, f"{wh.work_dir}/rates_jsonl")
     combined = files.read_candles_jsonl(wh.spark, f"{wh.work_dir}/rates_jsonl")
     files.write_csv(combined, f"{wh.work_dir}/rates_csv")
+    classified = rates.classify_currencies(rates.transaction_currencies(txns), rates.tradable_pairs(listings))
+    tables.write_table(rates.rate_coverage(classified, combined), f"{wh.work_dir}/rate_coverage")
     return combined
 
 

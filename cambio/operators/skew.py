@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 2_000_000
+#: Rows with a null key match nothing, so they are dealt out freely.
+NULL_BUCKETS = 10_000
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
@@ -61,9 +63,10 @@ def salted_join(
     hot = F.broadcast(hot)
     large_cols = large.columns
     row_hash = F.xxhash64(*[F.col(c) for c in large_cols], F.spark_partition_id())
+    no_key = F.greatest(*[F.col(k).isNull() for k in keys], F.lit(False))
     big = (
         large.join(hot, list(keys), "left")
-        .withColumn("_salt", F.when(F.col("_buckets").isNull(), F.lit(0)).otherwise(F.pmod(row_hash, F.col("_buckets"))))
+        .withColumn("_salt", F.when(no_key, F.pmod(row_hash, F.lit(NULL_BUCKETS))).when(F.col("_buckets").isNull(), F.lit(0)).otherwise(F.pmod(row_hash, F.col("_buckets"))))
         .drop("_buckets")
         .alias("L")
     )

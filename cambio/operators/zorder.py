@@ -12,21 +12,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, TimestampType
+from pyspark.sql.types import TimestampType
 
 BITS = 8
+#: Rows, chosen by hash, from which the boundaries are taken.
+SAMPLE = 20_000
 
 
 def _orderable(df: DataFrame, col: str) -> Column:
-    """A numeric key with the same order as ``col`` (strings by their first 7 bytes)."""
-    dtype = df.schema[col].dataType
-    c = F.col(col)
-    if isinstance(dtype, StringType):
-        head = F.rpad(F.substring(F.hex(F.substring(c, 1, 7)), 1, 14), 14, "0")
-        return F.conv(head, 16, 10).cast("bigint")
-    if isinstance(dtype, TimestampType):
-        return F.unix_micros(c)
-    return c.cast("double")
+    """A key with the same order as ``col`` that can be compared with sampled values."""
+    return F.unix_micros(col) if isinstance(df.schema[col].dataType, TimestampType) else F.col(col)
+
+
+def _bounds(sample: list, buckets: int) -> list:
+    """Up to ``buckets - 1`` distinct values that cut ``sample`` into equal parts."""
+    values = sorted(v for v in sample if v is not None)
+    return sorted({values[i * len(values) // buckets] for i in range(1, buckets)}) if values else []
 
 
 def _bucket(key: Column, bounds: list, lo: int = 0, hi: int | None = None) -> Column:
@@ -53,21 +54,18 @@ def zorder(df: DataFrame, columns: Sequence[str], files: int | None = None, bits
     """Rows of ``df`` (unchanged) partitioned into ``files`` ranges of the
     Z-order key of two ``columns`` and sorted within each.
 
-    The quantile boundaries (at most ``2**bits - 1`` per column) are computed
-    with a mergeable sketch and are the only values fetched to the driver.
+    Values are compared whole, so long ids with a common beginning are told
+    apart.  The boundaries (at most ``2**bits - 1`` per column) are the quantiles
+    of ``SAMPLE`` rows, the only ones fetched to the driver.
     """
     if len(columns) != 2:
         raise ValueError("zorder interleaves exactly two columns")
-    buckets = 2**bits
-    probs = [i / buckets for i in range(1, buckets)]
     keyed = df.withColumn("_k0", _orderable(df, columns[0])).withColumn("_k1", _orderable(df, columns[1]))
-    q = keyed.agg(
-        F.percentile_approx("_k0", probs, 10_000).alias("q0"),
-        F.percentile_approx("_k1", probs, 10_000).alias("q1"),
-    ).first()
-    b0 = sorted(set(q["q0"] or []))
-    b1 = sorted(set(q["q1"] or []))
-    z = _interleave(_bucket(F.col("_k0"), b0), _bucket(F.col("_k1"), b1), bits)
-    out = keyed.withColumn("_z", z)
-    out = out.repartitionByRange(files, "_z") if files else out.repartitionByRange("_z")
-    return out.sortWithinPartitions("_z").drop("_k0", "_k1", "_z")
+    chance = F.xxhash64(*columns)
+    sample = keyed.select("_k0", "_k1", chance.alias("_chance")).orderBy("_chance").limit(SAMPLE).collect()
+    cells = [_bucket(F.col(k), _bounds([r[k] for r in sample], 2**bits)) for k in ("_k0", "_k1")]
+    # Within a cell rows are ranged by their values, so a crowded cell is split over files.
+    order = ["_z", "_k1", "_k0"]
+    out = keyed.withColumn("_z", _interleave(*cells, bits))
+    out = out.repartitionByRange(files, *order) if files else out.repartitionByRange(*order)
+    return out.sortWithinPartitions(*order).drop("_k0", "_k1", "_z")

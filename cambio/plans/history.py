@@ -38,20 +38,12 @@ def kyc_snapshot(extracts: DataFrame) -> DataFrame:
     return scd2.scd2_rebuild(keyed, loads=extracts.select("load_at")).select(*SNAPSHOT_COLUMNS)
 
 
-#: Versions ended before this instant are left out of the history (none are, in practice).
-ENDED_AFTER = "1900-01-01 00:00:00"
-
-
 def kyc_history(snapshot: DataFrame, close_deleted: bool = False) -> DataFrame:
     """int_user_kyc_history: numbered validity ranges of every user's KYC level.
 
-    Versions that are open or ended after ``ENDED_AFTER`` are kept, which is
-    every version a snapshot can hold.  See ``validity_intervals`` for
-    ``close_deleted``.
+    See ``validity_intervals`` for ``close_deleted``.
     """
-    ended = F.col("scd_valid_to")
-    kept = snapshot.filter(ended.isNull() | (ended > F.lit(ENDED_AFTER).cast("timestamp")))
-    return validity_intervals(kept, key="user_id", ts="updated_at", close_deleted=close_deleted)
+    return validity_intervals(snapshot, key="user_id", ts="updated_at", close_deleted=close_deleted)
 
 
 def levels_as_of(history: DataFrame, as_of) -> DataFrame:

@@ -16,12 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType, TimestampType
 
+from cambio.functions.calendar import utc_instant
+
 LOG_SCHEMA = StructType([StructField("load_no", IntegerType()), StructField("load_at", TimestampType())])
 
 
 def load_times(extracts: DataFrame, load_col: str = "load_at") -> list[dt.datetime]:
     """The distinct load times in order (one small value per load)."""
-    return [r[0] for r in extracts.select(load_col).distinct().orderBy(load_col).collect()]
+    return [utc_instant(r[0]) for r in extracts.select(F.unix_micros(load_col).alias("at")).distinct().orderBy("at").collect() if r[0] is not None]
+
+
+def latest_time(extracts: DataFrame, load_col: str = "load_at") -> dt.datetime | None:
+    """The latest load time (one scalar)."""
+    return utc_instant(extracts.agg(F.unix_micros(F.max(load_col))).first()[0])
 
 
 class LoadLog:
@@ -36,10 +43,13 @@ class LoadLog:
 
     def applied(self) -> list[tuple[int, dt.datetime]]:
         try:
-            rows = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.state_dir}/_log").collect()
-        except AnalysisException:
+            log = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.state_dir}/_log")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
-        return sorted((r["load_no"], r["load_at"]) for r in rows)
+        rows = log.select("load_no", F.unix_micros("load_at").alias("at")).collect()
+        return sorted((r["load_no"], utc_instant(r["at"])) for r in rows)
 
     def record(self, load_no: int, load_at: dt.datetime) -> None:
         row = self.spark.createDataFrame([(load_no, load_at)], LOG_SCHEMA)

@@ -12,14 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cambio.operators.dedup import all_columns_order, latest_per_key
+from cambio.functions.calendar import utc_instant
 from cambio.schemas import CANDLE_COLUMNS
 
 QUOTE = "USDT"
 PEG_SYMBOL = QUOTE + QUOTE
 
-#: Length of one candle request window and the most windows per symbol.
+#: Length of one candle request window.
 WINDOW_DAYS = 30
-MAX_WINDOWS = 50
 
 LISTING_SCHEMA = "struct<symbols: array<struct<symbol: string, status: string, baseAsset: string, quoteAsset: string>>>"
 PAGE_SCHEMA = "array<array<string>>"
@@ -77,13 +77,13 @@ def classify_currencies(currencies: DataFrame, pairs: DataFrame, quote: str = QU
 
 def bounds_values(txns: DataFrame):
     """The acquisition range as two scalars (start, end); (None, None) without transactions."""
-    row = time_bounds(txns).first()
-    return row["start_ts"], row["end_ts"]
+    row = time_bounds(txns).select(F.unix_micros("start_ts"), F.unix_micros("end_ts")).first()
+    return utc_instant(row[0]), utc_instant(row[1])
 
 
 def backfill_windows(classified: DataFrame, start, end, quote: str = QUOTE,
-                     days: int = WINDOW_DAYS, max_windows: int = MAX_WINDOWS) -> DataFrame:
-    """Request windows of at most ``days`` days, at most ``max_windows`` per symbol.
+                     days: int = WINDOW_DAYS, max_windows: int | None = None) -> DataFrame:
+    """Request windows of at most ``days`` days, at most ``max_windows`` per symbol if given.
 
     Window k covers [start + k * days, min(start + (k + 1) * days, end)), in
     epoch milliseconds; only windows starting before ``end`` exist.
@@ -95,7 +95,9 @@ def backfill_windows(classified: DataFrame, start, end, quote: str = QUOTE,
     start_ms = F.unix_millis(F.lit(start).cast("timestamp"))
     end_ms = F.unix_millis(F.lit(end).cast("timestamp"))
     width = F.lit(days * 86_400_000)
-    count = F.least(F.ceil((end_ms - start_ms) / width), F.lit(max_windows)).cast("int")
+    count = F.ceil((end_ms - start_ms) / width).cast("int")
+    if max_windows is not None:
+        count = F.least(count, F.lit(max_windows))
     windows = symbols.select("symbol", F.explode(F.sequence(F.lit(0), count - 1)).alias("window_no")).filter(
         F.col("window_no") >= 0
     )
@@ -212,7 +214,8 @@ def build_rates(txns: DataFrame, listings: DataFrame, pages: DataFrame, quote: s
     pairs = tradable_pairs(listings, quote)
     # The pair catalog comes from one listing body, so it is bounded by that payload's size.
     wanted = F.broadcast(currencies.join(pairs, "currency").select("symbol", "currency"))
-    candles = stitch_pages(decode_candles(pages, quote))
+    # Pages of other pairs are dropped before their bodies are parsed.
+    candles = stitch_pages(decode_candles(pages.join(wanted.select("symbol"), "symbol", "left_semi"), quote))
     if start is None:
         in_range = candles.limit(0)
     else:

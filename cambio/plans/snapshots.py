@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cambio.operators import scd2
 from cambio.operators.upsert import upsert
 from cambio.plans.history import EXTRACT_COLUMNS, SNAPSHOT_COLUMNS, classify_extracts
-from cambio.plans.incremental import LoadLog, load_filter, load_times
+from cambio.plans.incremental import LoadLog, latest_time, load_filter, load_times
 from cambio.sources import tables
 
 
@@ -78,8 +78,11 @@ def first_load_snapshot(extracts: DataFrame) -> DataFrame:
     return scd2.scd2_rebuild(keyed, loads=only_first.select("load_at")).select(*SNAPSHOT_COLUMNS)
 
 
-def latest_load_changes(extracts: DataFrame) -> DataFrame:
-    """Versions the latest extract inserts and closes, against the snapshot of all earlier loads."""
+def latest_load_changes(extracts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The snapshot of all loads but the latest, and the versions that the latest inserts and closes.
+
+    ``scd2.merge_changes`` applies the second to the first.
+    """
     latest = extracts.agg(F.max("load_at").alias("load_at"))
     earlier = extracts.join(F.broadcast(latest), "load_at", "left_anti")
     last = extracts.join(F.broadcast(latest), "load_at", "left_semi")
@@ -87,14 +90,7 @@ def latest_load_changes(extracts: DataFrame) -> DataFrame:
         *SNAPSHOT_COLUMNS
     )
     keyed = scd2.keys_per_load(classify_extracts(last))
-    return scd2.scd2_changes(before, keyed, latest_time(extracts)).select(
-        "user_id", "kyc_level", "scd_valid_from", "scd_valid_to", "change"
-    )
-
-
-def latest_time(extracts: DataFrame) -> dt.datetime:
-    """The latest load time (one scalar)."""
-    return extracts.agg(F.max("load_at")).first()[0]
+    return before, scd2.scd2_changes(before, keyed, latest_time(extracts))
 
 
 def upsert_current_users(spark: SparkSession, extracts: DataFrame, state_dir: str, loads: list[dt.datetime] | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cambio.functions.text import strip_spaces
+from cambio.plans.incremental import latest_time, load_filter
 
 
 def _stamp(loaded_at) -> Column:
@@ -19,11 +20,9 @@ def _stamp(loaded_at) -> Column:
 def current_extract(extracts: DataFrame, load_col: str = "load_at") -> DataFrame:
     """Rows of the latest load.
 
-    The latest load time is found with a global aggregate (one row) and
-    broadcast into a semi join, so the extract is scanned without a shuffle.
+    Its time is looked up first, so that the scan can skip all other loads.
     """
-    latest = extracts.agg(F.max(load_col).alias(load_col))
-    return extracts.join(F.broadcast(latest), load_col, "left_semi")
+    return extracts.filter(load_filter(latest_time(extracts, load_col), load_col))
 
 
 def clean_users(extract: DataFrame, loaded_at=None) -> DataFrame:

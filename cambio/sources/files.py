@@ -71,10 +71,11 @@ def write_csv(df: DataFrame, folder: str) -> bool:
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Typed CSV scan with a header; a value that does not fit its type fails the read."""
+    """Typed CSV scan; a header that differs from ``schema``, or a value that does not fit its type, fails the read."""
     return (
         spark.read.schema(schema)
         .option("header", True)
+        .option("enforceSchema", False)
         .option("mode", "FAILFAST")
         .option("timestampFormat", CSV_TIME_FORMAT)
         .option("ignoreLeadingWhiteSpace", False)

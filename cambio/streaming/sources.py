@@ -7,16 +7,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
 from cambio.schemas import RAW_TABLES
+from cambio.sources.tables import check_columns
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(at).isDirectory()
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None,
                  glob: str | None = None) -> DataFrame:
     """Stream the files of raw table ``name`` from ``folder`` with its declared schema.
 
-    By default only the file ``<name>.parquet`` in ``folder`` is taken; pass
-    ``glob="*.parquet"`` for a landing folder that receives new files.
+    The table is ``<name>.parquet`` in ``folder``, a single file or a folder of
+    part files; pass ``glob="*.parquet"`` for a landing folder that receives new
+    files.
     """
-    reader = spark.readStream.schema(RAW_TABLES[name]).option("pathGlobFilter", glob or f"{name}.parquet")
+    reader = spark.readStream.schema(RAW_TABLES[name])
+    table = f"{folder.rstrip('/')}/{name}.parquet"
+    if glob is None:
+        check_columns(spark, table, name)
+    if glob is None and _is_folder(spark, table):
+        folder = table
+    else:
+        # A stream cannot start from the path of a file, only from the folder around it.
+        reader = reader.option("pathGlobFilter", glob or f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
@@ -41,7 +56,9 @@ class BatchVersions:
     def _logged(self) -> list[int]:
         try:
             rows = self.spark.read.schema(_LOG).parquet(f"{self.folder}/_log").collect()
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
         return sorted({r["batch_id"] for r in rows})
 

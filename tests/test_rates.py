@@ -74,7 +74,7 @@ def test_windows_peg_and_build(spark):
         EXCHANGE_TXNS,
     )
     start, end = rates.bounds_values(txns)
-    assert (start, end) == (ts("01-01"), ts("04-11"))
+    assert (start, end) == tuple(ts(d).replace(tzinfo=dt.timezone.utc) for d in ("01-01", "04-11"))
     currencies = rates.transaction_currencies(txns)
     assert sorted(r[0] for r in currencies.collect()) == [" XXX", "USDT", "XXX"]
     listings = spark.createDataFrame([(ts("03-01"), listing([("XXXUSDT", "TRADING", "XXX", "USDT")]))], PAIR_LISTINGS)
@@ -91,10 +91,12 @@ def test_windows_peg_and_build(spark):
     peg = rates.peg_series(currencies, start, end)
     assert peg.count() == days * 24
     first = peg.orderBy("open_time").first()
-    assert first.open_time == start and first.close_time == start + dt.timedelta(seconds=3599) and first.close == 1
+    at = start.replace(tzinfo=None)
+    assert first.open_time == at and first.close_time == at + dt.timedelta(seconds=3599) and first.close == 1
 
-    capped = rates.backfill_windows(classified, start, start + dt.timedelta(days=3000))
+    capped = rates.backfill_windows(classified, start, start + dt.timedelta(days=3000), max_windows=50)
     assert capped.count() == 50
+    assert rates.backfill_windows(classified, start, start + dt.timedelta(days=3000)).count() == 100
 
 
 def test_missing_hours(spark):

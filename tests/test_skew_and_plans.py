@@ -49,10 +49,9 @@ def test_filters_reach_the_scan(spark, small_tables):
     from cambio.plans.staging import current_extract
 
     wh = jobs.Warehouse(spark, small_tables)
-    text = wh.usdt_rates._jdf.queryExecution().executedPlan().toString()
-    assert "ReadSchema" in text or "FileScan" in text
-    users = current_extract(wh.raw("user_extracts")).select("user_id")
-    assert "ReadSchema: struct<load_at:timestamp,user_id:string>" in users._jdf.queryExecution().executedPlan().toString()
+    text = current_extract(wh.raw("user_extracts")).select("user_id")._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<load_at:timestamp,user_id:string>" in text
+    assert "EqualTo(load_at," in text
 
 
 def test_copies_of_one_row_spread_over_buckets(spark):
