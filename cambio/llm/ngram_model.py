@@ -80,21 +80,21 @@ class EliasFano:
     def find(self, wanted: np.ndarray) -> np.ndarray:
         """Place of each of ``wanted`` in the list, or -1.
 
-        The high part gives a short run of elements; their low parts are stepped through.
+        The high part gives a run of elements, whose low parts are halved until one is left.
         """
         shift = np.uint64(8 * self.low.shape[1])
         high = np.minimum(wanted >> shift, np.uint64(len(self.below) - 2)).astype(np.int64)
         at, end, low = self.below[high], self.below[high + 1], wanted & ((np.uint64(1) << shift) - np.uint64(1))
-        fits = high.astype(np.uint64) == wanted >> shift
-        found, open_ = np.full(len(wanted), -1), np.flatnonzero((at < end) & fits)
-        while len(open_):
-            here = self._lows(at[open_])
-            hit = here == low[open_]
-            found[open_[hit]] = at[open_[hit]]
-            open_ = open_[here < low[open_]]
-            at[open_] += 1
-            open_ = open_[at[open_] < end[open_]]
-        return found
+        last = end.copy()
+        while (at < end).any():
+            middle = (at + end) // 2
+            # Where the search is over, nothing moves.
+            less = (at < end) & (self._lows(np.minimum(middle, len(self.low) - 1)) < low)
+            end = np.where(less | (at >= end), end, middle)
+            at = np.where(less, middle + 1, at)
+        hit = (at < last) & (high.astype(np.uint64) == wanted >> shift)
+        hit[hit] = self._lows(at[hit]) == low[hit]
+        return np.where(hit, at, -1)
 
 
 class Trie:
