@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 256
@@ -97,16 +97,17 @@ def train(windows: np.ndarray, labels: np.ndarray, languages: list[str], epochs:
 def fit(docs: DataFrame, sample: int = SAMPLE) -> Network | None:
     """A network for the non-null languages of ``docs`` (text and lang); None without any.
 
-    It learns from one window each of ``sample`` documents per language, chosen
-    by a hash of the text.  Copies of a text count once per delivery.
+    It learns from one window each of up to ``sample`` texts per language: texts
+    are dealt to that many buckets by a hash, and one of each bucket is taken.  A
+    text delivered many times counts once.
     """
     letters = docs.filter("lang is not null").filter(F.col("text").rlike(r"\p{L}")).select("lang", "text")
     chance = F.xxhash64("text")
     # A quarter of the bytes may be needed for one character.
     spot = F.pmod(chance, F.greatest(F.length("text") - WINDOW, F.lit(1))) + 1
-    picked = letters.select("lang", chance.alias("chance"), F.substring("text", spot.cast("int"), F.lit(WINDOW)).alias("window"))
-    first = F.row_number().over(Window.partitionBy("lang").orderBy("chance", "window"))
-    rows = picked.withColumn("n", first).filter(F.col("n") <= sample).select("lang", "window").collect()
+    window = F.substring("text", spot.cast("int"), F.lit(WINDOW))
+    picked = letters.select("lang", F.pmod(chance, F.lit(sample)).alias("bucket"), F.struct(chance.alias("chance"), window.alias("window")).alias("pick"))
+    rows = picked.groupBy("lang", "bucket").agg(F.min("pick").alias("pick")).select("lang", "pick.window").collect()
     if not rows:
         return None
     rows.sort()
