@@ -121,8 +121,13 @@ def fit(labelled: DataFrame) -> Examples:
         .collect()
     )
     vocabulary = sorted(r.term for r in telling)
-    kept = F.array(*[F.lit(t) for t in vocabulary]).cast("array<string>")
-    counts = chosen.select("doc_id", "label", F.map_filter("counts", lambda k, _: F.array_contains(kept, k)).alias("counts")).collect()
+    kept = set(vocabulary)
+
+    @F.arrow_udf("map<string,int>")
+    def known(counts: pa.Array) -> pa.Array:
+        return pa.array([[(t, n) for t, n in c if t in kept] for c in counts.to_pylist()], counts.type)
+
+    counts = chosen.select("doc_id", "label", known("counts").alias("counts")).collect()
     return Examples(vocabulary, [Counter(r.counts) for r in counts], [r.doc_id for r in counts], [r.label for r in counts])
 
 
