@@ -50,7 +50,7 @@ class Examples:
         for column, i in enumerate(order):
             at, weights = self.vector(counts[i])
             lists[at, column] = weights
-        self.lists = lists.reshape(len(vocabulary), -1, BLOCK)
+        self.lists = lists.reshape(len(vocabulary), lists.shape[1] // BLOCK, BLOCK)
         self.largest = self.lists.max(2)
 
     def vector(self, counts: Counter[str]) -> tuple[np.ndarray, np.ndarray]:

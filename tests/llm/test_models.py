@@ -107,3 +107,23 @@ def test_trie_answers_and_base_score(spark):
         assert r.base_score == pytest.approx(sum(math.log10((known[t] + 1) / (9 + 4 + 1)) for t in tokens))
         assert r.score < 0
     assert ngram_model.score(docs.limit(0)).count() == 0
+
+
+def test_toxicity_of_made_up_texts(spark):
+    # The words are made up for the test: "grok" marks the toxic texts.
+    rng = random.Random(5)
+    make = lambda bad: " ".join(rng.choices(["plain", "words", "here", "there"], k=rng.randint(3, 30)) + ["Grok!"] * bad)
+    rows = [(i, make(i % 2), i % 2) for i in range(200)] + [(None, None, 0), (900, "", 0), (901, "no label", None)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    asked = spark.createDataFrame([("some GROK here",), ("plain words",), ("",), (None,)], "text string")
+    found = [r.j for r in asked.select(toxicity.score(toxicity.fit(labelled)).alias("j")).collect()]
+    assert [j.score > 0.5 for j in found] == [True, False, False, False]
+    assert found[0].evidence and all(i % 2 for i in found[0].evidence)
+    nothing = toxicity.fit(labelled.limit(0))
+    assert [r.j.score for r in asked.select(toxicity.score(nothing).alias("j")).collect()] == [0.5] * 4
+
+
+def test_copies_do_not_crowd_out_a_language(spark):
+    rows = [("same text again and again", "p")] * 500 + [(f"text {chr(97 + i % 26)}{i}", "p") for i in range(50)] + [("ÿÿÿ ÿÿ", "q")] * 3
+    net = language.fit(spark.createDataFrame(rows, "text string, lang string"), sample=20)
+    assert net.languages == ["p", "q"]
