@@ -4,14 +4,15 @@ The encoder is a streaming Viterbi search.  For every position it keeps the
 piece that ends there on the best path, with a pointer to where that piece
 begins.  A piece may follow another only if merging the two would give them back,
 which makes the best path exactly the segmentation of the model's merge rules.
-Only the last positions, as many as the longest piece has characters, can be
-pointed to, so the search keeps no more than that window; whenever all paths in
-it meet in one position, the pieces before are final and are given out.
+A piece can only begin at one of the last positions, as many as the longest piece
+has characters.  When the paths to all of these that are still open meet in one
+position, the pieces before it are final: they are given out and forgotten.
 """
 
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,6 +26,27 @@ from cambio.llm.common import Remembered, free_name
 SPACE = "▁"
 #: Words whose ids a worker remembers, in each of two generations.
 REMEMBERED = 500_000
+#: States of the search that a worker keeps.
+REACHED = 200_000
+
+
+class Reached(dict):
+    """A state of the search: each next character leads to the piece that ends with it and the next state.
+
+    ``begins`` lists where a piece that is still open may begin, oldest first: the
+    characters since, and the piece before (None where any piece may follow).
+    States are made when first met, and texts that agree so far share them.
+    """
+
+    __slots__ = ("pieces", "begins")
+
+    def __init__(self, pieces: Pieces, begins: tuple):
+        super().__init__()
+        self.pieces, self.begins = pieces, begins
+
+    def __missing__(self, character: str) -> tuple[str, Reached]:
+        self[character] = step = self.pieces.step(self.begins, character)
+        return step
 
 
 class Pieces:
@@ -43,55 +65,85 @@ class Pieces:
             self.bytes_of[i] = piece.replace(SPACE, " ").encode()
         for b, i in enumerate(self.byte):
             self.bytes_of[i] = bytes([b])
-        self.longest = max(map(len, self.id))
-        #: Characters that some piece holds side by side; between others every path has a boundary.
-        self.joined = {p[i : i + 2] for p in self.id for i in range(len(p) - 1)}
+        self.window = 4 * max(map(len, self.id))
+        #: What a longer piece begins with.
+        self.starts = {p[:i] for p in self.id for i in range(1, len(p))}
+        self.start = Reached(self, (("", None),))
+        self.reached = {self.start.begins: self.start}
         self.follows = Remembered(self._follows, REMEMBERED // 4)
-        self.words = Remembered(lambda word: np.fromiter(self.stream(word.replace(" ", SPACE)), "<u4").tobytes(), REMEMBERED)
+        self.words = Remembered(lambda word: array("I", self.stream(word.replace(" ", SPACE))).tobytes(), REMEMBERED)
 
     def _follows(self, pair: tuple[str, str]) -> bool:
         """Whether merging the characters of both pieces, written together, gives them back."""
         left, right = pair
         never, rank = float("inf"), self.rank
-        parts = list(left + right)
+        parts, border = list(left + right), len(left) - 1
         ranks = [rank.get(a + b, never) for a, b in zip(parts, parts[1:])]
         while len(parts) > 2:
             best = min(ranks)
             if best == never:
                 return False
             at = ranks.index(best)
+            if at == border:
+                return False
+            border -= at < border
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
             del ranks[at]
             if at:
                 ranks[at - 1] = rank.get(parts[at - 1] + parts[at], never)
             if at < len(ranks):
                 ranks[at] = rank.get(parts[at] + parts[at + 1], never)
-        return parts[0] == left and ranks[0] == never
+        return ranks[0] == never
+
+    def step(self, begins: tuple, character: str) -> tuple[str, Reached]:
+        """The piece that ends with ``character`` on the best path, and what is reached with it."""
+        last, still_open = "", []
+        for since, before in begins:
+            piece = since + character
+            if not last and (piece in self.id or not since) and (before is None or self.follows[before, piece]):
+                last = piece
+            if piece in self.starts:
+                still_open.append((piece, before))
+        # If no piece reaches over this position, what came before does not matter.
+        key = (*still_open, ("", last)) if still_open else self.start.begins
+        if key not in self.reached:
+            if len(self.reached) >= REACHED:
+                for reached in self.reached.values():
+                    reached.clear()
+                self.reached = {self.start.begins: self.start}
+            self.reached[key] = Reached(self, key)
+        return last, self.reached[key]
 
     def stream(self, text: str) -> Iterator[int]:
         """Ids of ``text`` (spaces already replaced), given out as soon as they are final."""
-        ids, joined, follows = self.id, self.joined, self.follows
-        ends: dict[int, tuple[str, int]] = {}  # position: the piece that ends there and where it begins
-        final = 0
-        for at in range(1, len(text) + 1):
-            for begin in range(max(final, at - self.longest), at):
-                piece = text[begin:at]
-                if (piece in ids or begin == at - 1) and (begin == final or follows[ends[begin][0], piece]):
-                    ends[at] = piece, begin
-                    break
-            if text[at - 1 : at + 1] not in joined:
-                # No piece reaches over this position: all paths meet here.
-                path, to = [], at
-                while to > final:
-                    piece, to = ends[to]
-                    path.append(piece)
-                for piece in reversed(path):
-                    if piece in ids:
-                        yield ids[piece]
-                    else:
-                        yield from (self.byte[b] for b in piece.encode())
-                ends.clear()
-                final = at
+        ends: list[str] = []  # for each position that is not final, the piece that ends there
+        reached, full = self.start, self.window
+        for character in text:
+            last, reached = reached[character]
+            ends.append(last)
+            if len(ends) >= full:
+                paths = {len(ends) - len(since) for since, _ in reached.begins}
+                while len(paths) > 1:
+                    latest = max(paths)
+                    paths.remove(latest)
+                    paths.add(latest - len(ends[latest - 1]))
+                met = paths.pop()
+                yield from self._ids(ends[:met])
+                del ends[:met]
+                full = max(self.window, 2 * len(ends))
+        yield from self._ids(ends)
+
+    def _ids(self, ends: list[str]) -> list[int]:
+        """Ids on the path to the last of ``ends``."""
+        path, at = [], len(ends)
+        while at:
+            piece = ends[at - 1]
+            at -= len(piece)
+            if piece in self.id:
+                path.append(self.id[piece])
+            else:
+                path += [self.byte[b] for b in reversed(piece.encode())]
+        return path[::-1]
 
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of ``text``; none for a null or empty one."""

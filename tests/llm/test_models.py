@@ -30,6 +30,23 @@ def test_pieces_equal_the_library(spark, models):
         assert r.decoded == (r.text or "")
 
 
+def test_long_runs_and_random_letters_equal_the_library(models):
+    from sentencepiece import SentencePieceProcessor
+
+    path, rng = os.path.join(models, "piece_bpe_32k.model"), random.Random(6)
+    library, found = SentencePieceProcessor(model_file=path), pieces.Pieces(path)
+    runs = ["x" * 50_001, "ab" * 9_000, "-=" * 999, "é🙂" * 500, "the" * 5_000]
+    for text in runs + ["".join(rng.choices("abeinrst  hé\n=", k=rng.randint(0, 90))) for _ in range(3000)]:
+        assert found.encode(text).tolist() == library.encode(text)
+
+
+def test_states_forgotten_on_the_way_change_nothing(models, monkeypatch):
+    path = os.path.join(models, "piece_bpe_32k.model")
+    want = pieces.Pieces(path).encode("some words, and then otherwise others " * 9).tolist()
+    monkeypatch.setattr(pieces, "REACHED", 3)
+    assert pieces.Pieces(path).encode("some words, and then otherwise others " * 9).tolist() == want
+
+
 def test_token_files_equal_the_library(spark, models, tmp_path):
     from tokenizers import Tokenizer
 
