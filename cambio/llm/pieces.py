@@ -24,10 +24,13 @@ from pyspark.sql import functions as F
 from cambio.llm.common import Remembered, free_name
 
 SPACE = "▁"
+#: Latin letters, with accents and phonetic ones, as a range of a pattern.
+LATIN = "A-Za-zÀ-ʯḀ-ỿ"
 #: Words whose ids a worker remembers, in each of two generations.
 REMEMBERED = 500_000
 #: States of the search that a worker keeps.
 REACHED = 200_000
+NEVER = float("inf")
 
 
 class Reached(dict):
@@ -68,32 +71,55 @@ class Pieces:
         self.window = 4 * max(map(len, self.id))
         #: What a longer piece begins with.
         self.starts = {p[:i] for p in self.id for i in range(1, len(p))}
+        # No piece has a space after another character, so words can be remembered with the spaces before them;
+        # without punctuation, unless a piece joins it to letters.
+        mixed = re.compile(f"[{LATIN}][^{LATIN}]|[^{LATIN}{SPACE}][{LATIN}]")
+        self.word = re.compile(" +[^ ]*" if any(map(mixed.search, self.id)) else f" *[{LATIN}]+| *[^ {LATIN}]+| +")
         self.start = Reached(self, (("", None),))
         self.reached = {self.start.begins: self.start}
+        self.borders = Remembered(self._borders, REMEMBERED // 4)
         self.follows = Remembered(self._follows, REMEMBERED // 4)
         self.words = Remembered(lambda word: array("I", self.stream(word.replace(" ", SPACE))).tobytes(), REMEMBERED)
 
-    def _follows(self, pair: tuple[str, str]) -> bool:
-        """Whether merging the characters of both pieces, written together, gives them back."""
-        left, right = pair
-        never, rank = float("inf"), self.rank
-        parts, border = list(left + right), len(left) - 1
-        ranks = [rank.get(a + b, never) for a, b in zip(parts, parts[1:])]
-        while len(parts) > 2:
+    def _borders(self, piece: str) -> tuple[list, list]:
+        """The parts that begin and that end ``piece`` while it is merged from its
+        characters, each with the rank of the merge that takes it up; none if the
+        rules never give ``piece``."""
+        parts, first, last = list(piece), [], []
+        ranks = [self.rank.get(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+        while ranks:
             best = min(ranks)
-            if best == never:
-                return False
+            if best == NEVER:
+                return [], []
             at = ranks.index(best)
-            if at == border:
-                return False
-            border -= at < border
+            if at == 0:
+                first.append((parts[0], best))
+            if at == len(ranks) - 1:
+                last.append((parts[-1], best))
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
             del ranks[at]
             if at:
-                ranks[at - 1] = rank.get(parts[at - 1] + parts[at], never)
+                ranks[at - 1] = self.rank.get(parts[at - 1] + parts[at], NEVER)
             if at < len(ranks):
-                ranks[at] = rank.get(parts[at] + parts[at + 1], never)
-        return ranks[0] == never
+                ranks[at] = self.rank.get(parts[at] + parts[at + 1], NEVER)
+        return [*first, (piece, NEVER)], [*last, (piece, NEVER)]
+
+    def _follows(self, pair: tuple[str, str]) -> bool:
+        """Whether merging the characters of both pieces, written together, gives them back:
+        no merge across their border may come before those within them."""
+        left, right = iter(self.borders[pair[0]][1]), iter(self.borders[pair[1]][0])
+        (a, a_goes), (b, b_goes) = next(left, ("", 0)), next(right, ("", 0))
+        while a and b:
+            across = self.rank.get(a + b, NEVER)
+            if across < a_goes and across <= b_goes:
+                return False
+            if a_goes == b_goes == NEVER:
+                return True
+            if a_goes <= b_goes:
+                a, a_goes = next(left)
+            else:
+                b, b_goes = next(right)
+        return False
 
     def step(self, begins: tuple, character: str) -> tuple[str, Reached]:
         """The piece that ends with ``character`` on the best path, and what is reached with it."""
@@ -147,8 +173,7 @@ class Pieces:
 
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of ``text``; none for a null or empty one."""
-        # No piece has a space after another character, so words can be remembered with the spaces before them.
-        words = re.findall(" +[^ ]*", " " + text.replace(SPACE, " ")) if text else ()
+        words = self.word.findall(" " + text.replace(SPACE, " ")) if text else ()
         return np.frombuffer(b"".join(map(self.words.__getitem__, words)), "<u4")
 
     def decode(self, ids: np.ndarray) -> str:
