@@ -170,6 +170,15 @@ def value_transactions_close(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _wh(spark, tables_dir).valued_close
 
 
+def rate_lookup_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions valued at the latest candle up to their hour, beside the exact-hour
+    value; the totals of both are written as ``missing_hours_cost``."""
+    wh = _wh(spark, tables_dir)
+    valued = tables.materialize(valuation.value_as_of(wh.stg_transactions, wh.usdt_rates_close), f"{wh.work_dir}/valued_as_of")
+    tables.materialize(valuation.missing_hours_cost(valued), f"{wh.work_dir}/missing_hours_cost")
+    return valued
+
+
 # history -------------------------------------------------------------------
 def kyc_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Numbered validity ranges of every user's KYC level."""
@@ -345,6 +354,11 @@ def current_users_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upsert_current_users(wh.spark, wh.raw("user_extracts"), f"{wh.work_dir}/current_users")
 
 
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly retention of users by the month their account was opened."""
+    return marts.cohort_retention(current_users_upsert(spark, tables_dir), _wh(spark, tables_dir).stg_transactions)
+
+
 # rate acquisition ----------------------------------------------------------------
 def _rate_inputs(spark: SparkSession, tables_dir: str):
     wh = _wh(spark, tables_dir)

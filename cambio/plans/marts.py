@@ -277,3 +277,21 @@ def approx_daily_usd_quantiles(fact: DataFrame, accuracy: int = 10_000) -> DataF
             F.col("_q")[1].alias("p95_usd"),
         )
     )
+
+
+def cohort_retention(users: DataFrame, stg_txns: DataFrame) -> DataFrame:
+    """Users of each account-opening month who complete a transaction in that month and each later one.
+
+    Transactions are reduced to one row per user and month before they meet the
+    users, so a busy account costs no more than any other.
+    """
+    cohorts = users.select("user_id", F.date_trunc("month", "created_at").alias("cohort_month"))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_users"))
+    active = stg_txns.filter(is_completed()).select("user_id", F.date_trunc("month", "created_at").alias("activity_month")).distinct()
+    counts = (
+        active.join(cohorts, "user_id")
+        .filter("activity_month >= cohort_month")
+        .groupBy("cohort_month", "activity_month")
+        .agg(F.count(F.lit(1)).alias("active_users"))
+    )
+    return counts.join(sizes, "cohort_month").select("cohort_month", "activity_month", "cohort_users", "active_users")

@@ -10,7 +10,7 @@ no rate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cambio.functions.calendar import hour_of
@@ -96,18 +96,26 @@ def attach_rates(stg_txns: DataFrame, rates: DataFrame, broadcast_rows: int | No
     return out.select(*TXN_COLUMNS, "source_to_usdt_rate", "destination_to_usdt_rate")
 
 
-def value_with_rates(with_rates: DataFrame, quote: str = QUOTE) -> DataFrame:
-    """USD value by preference: source leg at its rate, destination leg at its
-    rate, then the amount of a USDT leg; the branch follows the rate, so a
-    missing amount is not replaced by the other leg."""
-    src_rate = F.col("source_to_usdt_rate")
-    dst_rate = F.col("destination_to_usdt_rate")
-    via_rate = F.when(src_rate.isNotNull(), F.col("source_amount") * src_rate).when(
+def _via_rate(src_rate: Column, dst_rate: Column) -> Column:
+    """Exact value at the source leg's rate, else at the destination leg's."""
+    return F.when(src_rate.isNotNull(), F.col("source_amount") * src_rate).when(
         dst_rate.isNotNull(), F.col("destination_amount") * dst_rate
     )
-    direct = F.when(F.col("source_currency") == quote, F.col("source_amount")).when(
+
+
+def _direct(quote: str) -> Column:
+    """Amount of the leg that is in ``quote`` itself."""
+    return F.when(F.col("source_currency") == quote, F.col("source_amount")).when(
         F.col("destination_currency") == quote, F.col("destination_amount")
     )
+
+
+def value_with_rates(with_rates: DataFrame, quote: str = QUOTE) -> DataFrame:
+    """USD value by preference: source leg at its rate, destination leg at its
+    rate, then the amount of a USDT leg; the branch follows the rate, so a
+    missing amount is not replaced by the other leg."""
+    via_rate = _via_rate(F.col("source_to_usdt_rate"), F.col("destination_to_usdt_rate"))
+    direct = _direct(quote)
     method = (
         F.when(via_rate.isNotNull(), "calculated_via_rate")
         .when(direct.isNotNull(), "direct_usdt")
@@ -124,3 +132,47 @@ def value_transactions(stg_txns: DataFrame, rates: DataFrame, quote: str = QUOTE
     """int_transactions_with_usd from staged transactions and a rate table
     (``usdt_rates`` or ``usdt_rates_close``)."""
     return value_with_rates(attach_rates(stg_txns, rates, broadcast_rows), quote)
+
+
+def rates_as_of(stg_txns: DataFrame, rates: DataFrame) -> DataFrame:
+    """For each currency and hour of a transaction, the rates of the latest hour up to it that has any.
+
+    Hours are matched once per currency and hour, so the transactions themselves
+    need only an equi-join.  Repeated candles give repeated rows.
+    """
+    known = rates.filter("effective_usdt_rate is not null").select(
+        F.col("base_currency").alias("currency"), F.col("hour_start").alias("rate_hour"), F.col("effective_usdt_rate").alias("rate")
+    )
+    asked = stg_txns.select(F.explode(F.array("source_currency", "destination_currency")).alias("currency"), hour_of("created_at").alias("hour"))
+    hours = asked.distinct().withColumn("candle", F.lit(None).cast("timestamp"))
+    hours = hours.unionByName(known.select("currency", F.col("rate_hour").alias("hour"), F.col("rate_hour").alias("candle")).distinct())
+    latest = F.max("candle").over(Window.partitionBy("currency").orderBy("hour"))
+    matched = hours.select("currency", "hour", latest.alias("rate_hour"), F.col("candle").isNull().alias("asked")).filter("asked")
+    return matched.join(known, ["currency", "rate_hour"]).select("currency", "hour", "rate_hour", "rate")
+
+
+def value_as_of(stg_txns: DataFrame, rates: DataFrame, quote: str = QUOTE) -> DataFrame:
+    """Transactions valued at the latest rate up to their hour (``usd_as_of``),
+    beside the value with rates of that very hour only (``usd_exact_hour``)."""
+    lookup = rates_as_of(stg_txns, rates)
+    out = stg_txns.select(*TXN_COLUMNS, hour_of("created_at").alias("hour"))
+    for leg in ("source", "destination"):
+        found = lookup.select(
+            F.col("currency").alias(f"{leg}_currency"), "hour", F.col("rate_hour").alias(f"{leg}_rate_hour"), F.col("rate").alias(f"{leg}_rate")
+        )
+        out = out.join(found, [f"{leg}_currency", "hour"], "left")
+    exact = [F.when(F.col(f"{leg}_rate_hour") == F.col("hour"), F.col(f"{leg}_rate")) for leg in ("source", "destination")]
+    usd = lambda src, dst: to_usd(F.coalesce(to_usd(_via_rate(src, dst)), _direct(quote)))
+    return out.select(
+        *TXN_COLUMNS,
+        "source_rate_hour",
+        "destination_rate_hour",
+        usd(*exact).alias("usd_exact_hour"),
+        usd(F.col("source_rate"), F.col("destination_rate")).alias("usd_as_of"),
+    )
+
+
+def missing_hours_cost(valued: DataFrame) -> DataFrame:
+    """Totals of both values of ``value_as_of`` and their difference."""
+    totals = valued.agg(F.sum("usd_exact_hour").alias("usd_exact_hour"), F.sum("usd_as_of").alias("usd_as_of"))
+    return totals.withColumn("difference", F.col("usd_as_of") - F.col("usd_exact_hour"))
