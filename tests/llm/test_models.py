@@ -144,3 +144,16 @@ def test_copies_do_not_crowd_out_a_language(spark):
     rows = [("same text again and again", "p")] * 500 + [(f"text {chr(97 + i % 26)}{i}", "p") for i in range(50)] + [("ÿÿÿ ÿÿ", "q")] * 3
     net = language.fit(spark.createDataFrame(rows, "text string, lang string"), sample=20)
     assert net.languages == ["p", "q"]
+
+
+def test_copied_toxic_texts_do_not_hide_rarer_words(spark):
+    # The words are made up for the test: "grok" marks toxic texts, of which long ones without it come many times.
+    rng = random.Random(7)
+    make = lambda: " ".join(rng.choices(["plain", "words", "here", "there", "some", "more"], k=12))
+    long = [" ".join(f"long{i}x{j}" for j in range(600)) for i in range(3)]
+    texts = [(t, 1) for t in long * 60] + [(make() + " grok", 1) for _ in range(40)] + [(make(), 0) for _ in range(300)]
+    labelled = spark.createDataFrame([(i, t, y) for i, (t, y) in enumerate(texts)], "doc_id long, text string, label int")
+    examples = toxicity.fit(labelled)
+    assert len(examples.ids) == len({t for t, _ in texts})
+    assert set(examples.place) == {w for t, _ in texts for w in t.split()}
+    assert examples.judge("some grok here")[0] > 0.5 > examples.judge("some words here")[0]
