@@ -20,8 +20,11 @@ from cambio.session import prepare
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose text is in some language: null texts and texts without a letter go."""
+    net = language.fit(docs)
+    if net is None:  # without any known language, no text can be told to be in none
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     guess = free_name(docs, "guess")
-    guessed = docs.withColumn(guess, language.predict(language.fit(docs)))
+    guessed = docs.withColumn(guess, language.predict(net))
     return guessed.filter(F.col(guess)["lang"] != language.UNKNOWN).select(*docs.columns)
 
 

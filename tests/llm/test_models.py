@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from cambio.llm import hamming_index, language, ngram_model, pieces, quality, token_files, toxicity
 
 ODD = [None, "", " ", "a", "  two  spaces\n\tand é🙂 tabs ", "Ünï\u0000code 日本語", "x" * 3000, "UPPER lower 123!?", "<|endoftext|> <|EndOfText|>"]
@@ -157,3 +158,9 @@ def test_copied_toxic_texts_do_not_hide_rarer_words(spark):
     assert len(examples.ids) == len({t for t, _ in texts})
     assert set(examples.place) == {w for t, _ in texts for w in t.split()}
     assert examples.judge("some grok here")[0] > 0.5 > examples.judge("some words here")[0]
+
+
+def test_corpus_without_languages_keeps_all_texts_with_letters(spark):
+    rows = [(1, "some words", None), (2, "12 ...", None), (3, "", None), (4, None, None), (5, "é 7", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [1, 5]
