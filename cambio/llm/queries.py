@@ -14,7 +14,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cambio.llm import exact_dedup, hamming_index, language, mixing, ngram_model, pieces, quality, simhash, token_files, toxicity
+from cambio.llm import (
+    divergence,
+    exact_dedup,
+    hamming_index,
+    importance,
+    language,
+    mixing,
+    ngram_model,
+    pieces,
+    quality,
+    simhash,
+    token_files,
+    toxicity,
+    vector_scan,
+)
 from cambio.llm.common import persist, read
 from cambio.session import prepare, run_folder
 
@@ -110,3 +124,20 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     vectors = read(prepare(spark), tables_dir, "embeddings")
     return hamming_index.nearest(vectors, vectors.filter("vec_id % 20 = 0"), 20)
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language are apart in their words, and the words that mark each source."""
+    return divergence.audit(read(prepare(spark), tables_dir, "documents"))
+
+
+def nearest_whole_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 5 nearest vectors of every fiftieth one, exactly, over components in whole 256ths."""
+    vectors = read(prepare(spark), tables_dir, "embeddings")
+    return vector_scan.nearest(vectors, vectors.filter("vec_id % 50 = 0"), 5)
+
+
+def importance_draw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weight of every document towards the benchmark's words, and the tenth of them that is drawn by it."""
+    docs, target = (read(prepare(spark), tables_dir, name) for name in ("documents", "benchmark"))
+    return importance.weighed(docs, target).select("doc_id", "n_features", "weight", "score", "rank")
