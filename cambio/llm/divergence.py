@@ -18,7 +18,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,12 +49,10 @@ def term_counts(docs: DataFrame, digest_bits: int = DIGEST_BITS) -> DataFrame:
 
         def counted() -> Iterator[pa.RecordBatch]:
             for (lang, source), (n, having) in held.items():
-                words = list(n)
-                digests = np.array([xxhash.xxh64_intdigest(w) for w in words], np.uint64) >> np.uint64(64 - digest_bits)
-                fixed = [pa.DictionaryArray.from_arrays(pa.array(np.zeros(len(words), np.int32)), [x]).dictionary_decode() for x in (lang, source)]
-                columns = [*fixed, pa.array(digests.view(np.int64)), pa.array(words, pa.binary()).cast(pa.string())]
-                columns += [pa.array(n.values(), pa.int64()), pa.array([having[w] for w in words], pa.int64())]
-                yield pa.RecordBatch.from_arrays(columns, ["lang", "source", "digest", "term", "n", "docs"])
+                fixed = [pa.repeat(pa.scalar(x, pa.string()), len(n)) for x in (lang, source)]
+                words = pa.array(n.keys(), pa.binary()).cast(pa.string())
+                numbers = pa.array(n.values(), pa.int64()), pa.array(map(having.__getitem__, n), pa.int64())
+                yield pa.RecordBatch.from_arrays([*fixed, words, *numbers], ["lang", "source", "term", "n", "docs"])
             held.clear()
 
         for batch in batches:
@@ -68,24 +65,31 @@ def term_counts(docs: DataFrame, digest_bits: int = DIGEST_BITS) -> DataFrame:
         yield from counted()
 
     texts = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source")], F.col("text").cast("binary"))
-    return texts.mapInArrow(count, "lang string, source string, digest long, term string, n long, docs long")
+    found = texts.mapInArrow(count, "lang string, source string, term string, n long, docs long")
+    return found.withColumn("digest", F.shiftrightunsigned(F.xxhash64("term"), 64 - digest_bits))
 
 
-def kept_terms(counted: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
-    """Occurrences of the kept terms of each language by source: lang, source, digest, clash, n.
+def frequent(counted: DataFrame, key: str, least_documents: int) -> DataFrame:
+    """(lang, ``key``) that at least so many documents of the language have."""
+    return counted.groupBy("lang", key).agg(F.sum("docs").alias("docs")).filter(F.col("docs") >= least_documents).select("lang", key)
 
-    ``clash`` is null, or the term itself where different terms share the digest.
+
+def kept_terms(counted: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> tuple[DataFrame, DataFrame]:
+    """Occurrences of the kept terms of each language by source, and the texts of their digests.
+
+    The first table has lang, source, digest, clash and n, where ``clash`` is
+    null, or the term itself if different terms share the digest.  The second
+    has digest and term, the first one of a digest that is shared.
     """
-    by_source = persist(counted.groupBy("lang", "source", "digest").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")), "divergence")
-    frequent = lambda df, *key: df.groupBy("lang", *key).agg(F.sum("docs").alias("docs")).filter(F.col("docs") >= least_documents).drop("docs")
-    digests = persist(frequent(by_source, "digest"), "divergence")
-    texts = counted.select("digest", "term").join(digests.select("digest").distinct(), "digest", "left_semi")
-    clashing = persist(texts.groupBy("digest").agg(F.min("term").alias("low"), F.max("term").alias("high")).filter("low < high").select("digest"), "divergence")
-    sure = by_source.join(digests, ["lang", "digest"], "left_semi").join(clashing, "digest", "left_anti")
-    sure = sure.select("lang", "source", "digest", F.lit(None).cast("string").alias("clash"), "n")
-    by_text = counted.join(clashing, "digest", "left_semi").groupBy("lang", "source", "digest", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
-    split = by_text.join(frequent(by_text, "term"), ["lang", "term"], "left_semi")
-    return sure.unionByName(split.select("lang", "source", "digest", F.col("term").alias("clash"), "n"))
+    # Most terms are rare: they go before anything is counted by source or compared by text.
+    kept = persist(counted.join(frequent(counted, "digest", least_documents), ["lang", "digest"], "left_semi"), "divergence")
+    texts = persist(kept.groupBy("digest").agg(F.min("term").alias("term"), F.max("term").alias("last")), "divergence")
+    clashing = texts.filter("term < last").select("digest")
+    by_digest = kept.join(clashing, "digest", "left_anti").groupBy("lang", "source", "digest").agg(F.sum("n").alias("n"))
+    shared = kept.join(clashing, "digest", "left_semi")
+    by_text = shared.join(frequent(shared, "term", least_documents), ["lang", "term"], "left_semi")
+    split = by_text.groupBy("lang", "source", "digest", F.col("term").alias("clash")).agg(F.sum("n").alias("n"))
+    return by_digest.withColumn("clash", F.lit(None).cast("string")).unionByName(split), texts.select("digest", "term")
 
 
 def share(n: Column | str, total: str = "total", terms_kept: str = "terms") -> Column:
@@ -135,7 +139,8 @@ def audit(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, top_terms: in
     each time; other columns are not read.
     """
     counted = persist(term_counts(docs, digest_bits), "divergence")
-    kept = persist(kept_terms(counted, least_documents), "divergence")
+    kept, texts = kept_terms(counted, least_documents)
+    kept = persist(kept, "divergence")
     by_lang = kept.groupBy("lang", "digest", "clash").agg(F.sum("n").alias("n_lang"))
     of_lang = by_lang.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("n_lang").alias("total_lang"))
     names = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source")]).distinct()
@@ -151,7 +156,6 @@ def audit(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, top_terms: in
     falling = Window.partitionBy("lang", "source").orderBy(F.desc("value"))
     # Ties for the last place stay until their texts can be compared.
     shown = persist(ahead.withColumn("place", F.rank().over(falling)).filter(F.col("place") <= top_terms), "divergence")
-    texts = counted.select("digest", "term").join(shown.select("digest").distinct(), "digest", "left_semi").groupBy("digest").agg(F.min("term").alias("term"))
     terms_shown = shown.join(texts, "digest").select("lang", "source", F.coalesce("clash", "term").alias("item"), "value")
 
     ranked = lambda df: df.withColumn("rank", F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")))
