@@ -22,7 +22,8 @@ FILTERS = 8
 #: Windows that the network learns from, for each language.
 SAMPLE = 1500
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+#: What the pattern finds is a letter, or one of the few numbers and marks that count as word characters.
+_MAYBE_LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass
@@ -52,6 +53,10 @@ class Network:
         return odds / odds.sum(1, keepdims=True)
 
 
+def has_letter(text: str) -> bool:
+    return any(found[0].isalpha() for found in _MAYBE_LETTER.finditer(text))
+
+
 def cut(text: str) -> np.ndarray:
     """All bytes of ``text`` in windows; the last is filled up with zeros."""
     data = np.frombuffer(text.encode(), np.uint8)
@@ -123,7 +128,7 @@ def predict(net: Network | None, text: str | Column = "text") -> Column:
     def guess(texts: pa.Array) -> pa.Array:
         langs, scores = [], []
         for text in texts.to_pylist():
-            if net is None or text is None or not _LETTER.search(text):
+            if net is None or text is None or not has_letter(text):
                 langs.append(UNKNOWN)
                 scores.append(0.0)
                 continue

@@ -7,10 +7,10 @@ over the hashes of the document's word shingles.  Fingerprints within
 Links are found with an inverted index on byte positions.  Three differing bits
 touch at most three of the eight bytes, so every pair to be linked shares at
 least five bytes in place.  A list for a single byte would hold a 256th of the
-corpus, so the index has a list for each way to choose five positions: a pair
-that meets in a list has reached the guaranteed number of shared bytes, and only
-such pairs are verified bit by bit.  One list has at most 2^24 fingerprints,
-whatever the size of the corpus, since only three bytes are left to differ.
+corpus, so a list stands for the values of four positions at once.  Fourteen sets
+of positions are enough for every pair with five shared bytes to meet in a list.
+For pairs that meet, the shared bytes are tallied; those that reach the
+guaranteed number are verified bit by bit.
 """
 
 from __future__ import annotations
@@ -35,6 +35,18 @@ SEED = 42
 _SPREAD = np.array([sum((byte >> bit & 1) << 8 * bit for bit in range(8)) for byte in range(256)], np.uint64)
 
 
+#: Fingerprints whose index entries one task writes.
+PRINTS_PER_TASK = 100_000
+
+
+def list_positions(shared: int) -> list[tuple[int, ...]]:
+    """Sets of byte positions, at least one of which lies within any ``shared`` of the eight positions."""
+    if shared < 5:
+        return list(combinations(range(8), shared))
+    # Any five positions hold four whose numbers cancel out bit by bit.
+    return [(a, b, c, d) for a, b, c, d in combinations(range(8), 4) if a ^ b ^ c ^ d == 0]
+
+
 def _votes(hashes: np.ndarray) -> np.ndarray:
     """How many of ``hashes`` have each of the 64 bits set."""
     total = np.zeros(64, np.int64)
@@ -66,7 +78,9 @@ def spanning_links(prints: Iterable[int], max_bits: int = MAX_BITS) -> list[tupl
         frontier, rest = [rest[0]], rest[1:]
         while frontier and len(rest):
             at = frontier.pop()
-            near = np.bitwise_count((rest ^ at).view(np.uint64)) <= max_bits
+            apart = rest ^ at
+            near = (apart.view(np.uint8).reshape(-1, 8) == 0).sum(1) >= 8 - max_bits
+            near &= np.bitwise_count(apart.view(np.uint64)) <= max_bits
             if near.any():
                 links += [(int(at), int(x)) for x in rest[near]]
                 frontier += list(rest[near])
@@ -78,7 +92,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Links (a, b) that join all distinct fingerprints (column ``fp``) within ``max_bits`` bits."""
     if not 0 <= max_bits <= 7:
         raise ValueError("max_bits must leave at least one of eight bytes untouched")
-    masks = [sum(0xFF << 8 * p for p in chosen) for chosen in combinations(range(8), 8 - max_bits)]
+    masks = [sum(0xFF << 8 * p for p in chosen) for chosen in list_positions(8 - max_bits)]
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
 
     @F.arrow_udf("array<struct<a:long,b:long>>")
@@ -86,7 +100,9 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         found = [[{"a": a, "b": b} for a, b in spanning_links(x, max_bits)] for x in lists.to_pylist()]
         return pa.array(found, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
 
-    index = prints.select(
+    # Fingerprints are small, but their entries are not: enough tasks share them.
+    spread = prints.repartition(1 + prints.count() // PRINTS_PER_TASK, "fp")
+    index = spread.select(
         "fp", F.posexplode(F.array(*[F.col("fp").bitwiseAND(F.lit(m)) for m in signed])).alias("positions", "shared")
     )
     lists = index.groupBy("positions", "shared").agg(F.count("*").alias("n"))
@@ -111,7 +127,7 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, max_bits: int =
         return pa.array([fingerprint(t, width) for t in texts.to_pylist()], pa.int64())
 
     marked = persist(docs.select("doc_id", row_key().alias("row_key"), prints("text").alias("fp")), "simhash")
-    distinct = marked.groupBy("fp").agg(F.min("doc_id").alias("first"))
+    distinct = persist(marked.groupBy("fp").agg(F.min("doc_id").alias("first")), "simhash")
     roots = components(fingerprint_links(distinct.select("fp"), max_bits)).withColumnRenamed("node", "fp")
     rooted = distinct.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))

@@ -79,7 +79,7 @@ def test_language_of_made_up_texts(spark):
     make = lambda letters: " ".join("".join(rng.choices(letters, k=5)) for _ in range(rng.randint(10, 200)))
     rows = [(make(s), k) for _ in range(80) for k, s in (("p", "abcdef"), ("q", "uvwxyz"))]
     net = language.fit(spark.createDataFrame(rows + [("abc", None), (None, "p")], "text string, lang string"))
-    asked = spark.createDataFrame([("bad face " * 9,), ("xyz wuv " * 9,), ("12 ...",), ("",), (None,)], "text string")
+    asked = spark.createDataFrame([("bad face " * 9,), ("xyz wuv " * 9,), ("12 ½² ...",), ("",), (None,)], "text string")
     assert [r.g.lang for r in asked.select(language.predict(net).alias("g")).collect()] == ["p", "q", "und", "und", "und"]
 
 

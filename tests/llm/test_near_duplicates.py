@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 import xxhash
 from pyspark.sql import functions as F
@@ -53,6 +54,13 @@ def test_classes_match_all_pairs(spark):
     assert len({c for _, _, c in want}) < len(texts) - 20
 
 
+def test_pairs_with_enough_shared_bytes_meet_in_a_list():
+    for shared in range(1, 9):
+        lists = simhash.list_positions(shared)
+        assert all(any(set(at) <= set(same) for at in lists) for same in combinations(range(8), shared))
+    assert len(simhash.list_positions(5)) == 14
+
+
 def test_chains_of_close_fingerprints_are_followed(spark):
     rng = random.Random(2)
     prints = []
