@@ -31,6 +31,12 @@ def latest_time(extracts: DataFrame, load_col: str = "load_at") -> dt.datetime |
     return utc_instant(extracts.agg(F.unix_micros(F.max(load_col))).first()[0])
 
 
+def pending_loads(loads: list[dt.datetime], done: list[tuple[int, dt.datetime]]) -> list[dt.datetime]:
+    """Those of ``loads`` after the last one in ``done``; times without a zone are in UTC."""
+    loads = [at if at.tzinfo else at.replace(tzinfo=dt.timezone.utc) for at in loads]
+    return [at for at in loads if not done or at > done[-1][1]]
+
+
 class LoadLog:
     """Versioned state folders and the log of applied loads under ``state_dir``."""
 
@@ -70,16 +76,13 @@ class LoadLog:
         left off.
         """
         done = self.applied()
-        last_no, last_at = done[-1] if done else (0, None)
+        last_no = done[-1][0] if done else 0
         state = self.read_version(last_no) if last_no else None
-        for no, at in enumerate(loads, start=1):
-            if last_at is not None and at <= last_at:
-                continue
-            no = max(no, last_no + 1)
+        for no, at in enumerate(pending_loads(loads, done), start=last_no + 1):
             nxt = step(state, no, at)
             nxt.write.mode("overwrite").parquet(self.version_path(no))
             self.record(no, at)
-            state, last_no = self.read_version(no), no
+            state = self.read_version(no)
         return state
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cambio.operators import scd2
 from cambio.operators.upsert import upsert
 from cambio.plans.history import EXTRACT_COLUMNS, SNAPSHOT_COLUMNS, classify_extracts
-from cambio.plans.incremental import LoadLog, latest_time, load_filter, load_times
+from cambio.plans.incremental import LoadLog, latest_time, load_filter, load_times, pending_loads
 from cambio.sources import tables
 
 
@@ -37,8 +37,8 @@ def advance_snapshot(spark: SparkSession, extracts: DataFrame, state_dir: str, l
     empty = scd2.empty_snapshot(extracts.select(*EXTRACT_COLUMNS))
     log = LoadLog(spark, state_dir)
     done = log.applied()
-    last_no, last_at = done[-1] if done else (0, None)
-    pending = [at for at in loads if last_at is None or at > last_at]
+    last_no = done[-1][0] if done else 0
+    pending = pending_loads(loads, done)
     if pending:
         classified = classify_extracts(_pending(extracts, pending))
         tables.write_table(
@@ -107,7 +107,7 @@ def upsert_current_users(spark: SparkSession, extracts: DataFrame, state_dir: st
     empty = extracts.select(*cols).limit(0)
     log = LoadLog(spark, state_dir)
     done = log.applied()
-    pending = [at for at in loads if not done or at > done[-1][1]]
+    pending = pending_loads(loads, done)
     if pending:
         classified = classify_extracts(_pending(extracts, pending))
         tables.write_table(classified.filter(F.col("_valid")).select(*cols), f"{state_dir}/changes", partition_by=["load_at"])

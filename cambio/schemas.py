@@ -70,12 +70,18 @@ PAIR_LISTINGS = _fields(
     ("body", StringType()),
 )
 
+#: Late and corrected rows, each a whole row as it should be from its delivery on.
+TXN_CHANGES = StructType([StructField("delivered_at", TimestampType(), True), *EXCHANGE_TXNS.fields])
+CANDLE_CHANGES = StructType([StructField("delivered_at", TimestampType(), True), *RATE_CANDLES.fields])
+
 RAW_TABLES = {
     "user_extracts": USER_EXTRACTS,
     "exchange_txns": EXCHANGE_TXNS,
     "rate_candles": RATE_CANDLES,
     "candle_pages": CANDLE_PAGES,
     "pair_listings": PAIR_LISTINGS,
+    "txn_changes": TXN_CHANGES,
+    "candle_changes": CANDLE_CHANGES,
 }
 
 CANDLE_COLUMNS = [f.name for f in RATE_CANDLES.fields]

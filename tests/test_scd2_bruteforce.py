@@ -157,5 +157,6 @@ def test_latest_load_change_set(spark):
     for (user, level, created, updated, start, end), n in (after - before).items():
         was_open = before[(user, level, created, updated, start, None)] > 0
         expected[(user, level, start, end, "close" if was_open and end is not None else "insert")] += n
-    got = multiset(latest_load_changes(spark.createDataFrame(data, USER_EXTRACTS)))
+    _, changes = latest_load_changes(spark.createDataFrame(data, USER_EXTRACTS))
+    got = multiset(changes, ["user_id", "kyc_level", "scd_valid_from", "scd_valid_to", "change"])
     assert got == expected
