@@ -252,6 +252,12 @@ def kyc_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.kyc_audit(wh.fact, wh.dim_users)
 
 
+def peak_daily_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user the highest completed USD volume within 24 hours, and the KYC level then."""
+    wh = _wh(spark, tables_dir)
+    return marts.peak_daily_exposure(wh.valued_close, wh.history)
+
+
 def volume_by_kyc_level(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly completed volume per historical KYC level."""
     return marts.volume_by_kyc_level(_wh(spark, tables_dir).fact_plan)
@@ -434,6 +440,24 @@ def rate_table_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     return combined
 
 
+def value_from_landed_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions valued with rates built from landed payloads for both of their currencies.
+
+    Publishes the rate table and its coverage per currency beside the result.
+    """
+    wh, txns, listings, pages = _rate_inputs(spark, tables_dir)
+    legs = ("source", "destination")
+    built = tables.materialize(rates.build_rates(txns, listings, pages, legs=legs), f"{wh.work_dir}/rates")
+    classified = rates.classify_currencies(rates.transaction_currencies(txns, legs), rates.tradable_pairs(listings))
+    tables.write_table(rates.rate_coverage(classified, built), f"{wh.work_dir}/rate_coverage")
+    return valuation.value_transactions(wh.stg_transactions, valuation.usdt_rates(staging.clean_rates(built, wh.loaded_at)))
+
+
+def rate_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours on which the loaded rates and the landed candle pages disagree."""
+    return rates.rate_reconciliation(_wh(spark, tables_dir).raw("rate_candles"), stitch_pages(spark, tables_dir))
+
+
 def rate_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Candles per currency and whether it loaded, failed or is unsupported."""
     classified, txns = _classified(spark, tables_dir)

@@ -11,6 +11,7 @@ from cambio.functions.money import USD_TYPE, decimal_mean
 from cambio.operators.dedup import all_columns_order, latest_per_key
 from cambio.operators.intervals import point_in_time_join
 from cambio.operators.skew import ROWS_PER_TASK, hot_keys, salted_join
+from cambio.operators.sliding import sliding_sum
 
 COMPLETED = "completed"
 
@@ -295,3 +296,18 @@ def cohort_retention(users: DataFrame, stg_txns: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("active_users"))
     )
     return counts.join(sizes, "cohort_month").select("cohort_month", "activity_month", "cohort_users", "active_users")
+
+
+def peak_daily_exposure(valued: DataFrame, history: DataFrame, hours: int = 24) -> DataFrame:
+    """Per user the highest completed USD volume within any ``hours``, when it was first reached, and the KYC level then.
+
+    Repeated deliveries of a transaction and repeated candles count once, with
+    the greatest value.
+    """
+    done = valued.filter(is_completed()).filter("user_id is not null and usd_value_estimated is not null")
+    once = done.groupBy("user_id", "txn_id", "created_at").agg(F.max("usd_value_estimated").alias("usd"))
+    totals = sliding_sum(once, "user_id", "created_at", "usd", hours)
+    best = F.max(F.struct("total", (-F.unix_micros("created_at")).alias("earliest"), "created_at")).alias("best")
+    peaks = totals.groupBy("user_id").agg(best).select("user_id", F.col("best.total").alias("peak_usd"), F.col("best.created_at").alias("peak_at"))
+    known = point_in_time_join(peaks, history, ts="peak_at", keep_unmatched=True, carry={"kyc_level": "kyc_level"})
+    return known.select("user_id", "peak_usd", "peak_at", "kyc_level")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cambio.operators.dedup import all_columns_order, latest_per_key
 from cambio.functions.calendar import utc_instant
+from cambio.functions.text import strip_spaces
 from cambio.schemas import CANDLE_COLUMNS
 
 QUOTE = "USDT"
@@ -252,3 +253,27 @@ def missing_hours(rates: DataFrame, start, end) -> DataFrame:
     grid = currencies.select("base_currency", F.explode(F.sequence(lo, hi - hour, hour)).alias("hour_start"))
     present = rates.select("base_currency", "hour_start").distinct()
     return grid.join(present, ["base_currency", "hour_start"], "left_anti")
+
+
+def rate_reconciliation(candles: DataFrame, stitched: DataFrame, quote: str = QUOTE) -> DataFrame:
+    """Hours on which loaded candles and landed pages disagree, per symbol.
+
+    ``not_loaded`` and ``not_landed`` hours are on one side only; in
+    ``close_differs`` none of the hour's loaded candles has the landed close.
+    Symbols are compared without spaces around them; the peg is never landed and
+    is left out, as are landed candles without a time.
+    """
+    symbol = strip_spaces("symbol")
+    loaded = candles.filter((strip_spaces("quote_currency") == quote) & (symbol != PEG_SYMBOL))
+    # Repeated candles are counted before the join, and only different closes meet the landed one.
+    loaded = loaded.groupBy(symbol.alias("symbol"), "open_time", "close").agg(F.count(F.lit(1)).alias("n"))
+    landed = stitched.filter("open_time is not null").select("symbol", "open_time", F.col("close").alias("landed_close"), F.lit(True).alias("landed"))
+    same = F.col("n").isNotNull() & F.col("landed") & F.col("close").eqNullSafe(F.col("landed_close"))
+    hours = loaded.join(landed, ["symbol", "open_time"], "full").groupBy("symbol", "open_time").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("loaded_rows"),
+        F.max("landed").alias("landed"),
+        F.max("landed_close").alias("landed_close"),
+        F.max(F.coalesce(same, F.lit(False))).alias("same"),
+    )
+    outcome = F.when(F.col("loaded_rows") == 0, "not_loaded").when(F.col("landed").isNull(), "not_landed").otherwise("close_differs")
+    return hours.filter(~F.col("same")).select("symbol", "open_time", outcome.alias("outcome"), "landed_close", "loaded_rows")

@@ -8,8 +8,6 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import pytest
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cambio import jobs
@@ -52,8 +50,8 @@ def test_renamed_and_swapped_columns_fail(spark, small_tables, tmp_path):
     candles = tables.rate_candles(spark, small_tables)
     swapped = [{"open": "close", "close": "open"}.get(c, c) for c in candles.columns]
     files.write_csv(candles.select(*swapped), str(tmp_path / "csv"))
-    with pytest.raises((PySparkException, Py4JJavaError), match="header does not conform"):
-        files.read_csv(spark, str(tmp_path / "csv"), candles.schema).collect()
+    with pytest.raises(ValueError, match="open expected, close found"):
+        files.read_csv(spark, str(tmp_path / "csv"), candles.schema)
 
 
 SCRIPT = """
