@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cambio.operators.sampling import bounded_sample
+
 BITS, PART_BITS = 64, 16
 PARTS = BITS // PART_BITS
 #: Vectors from which the rotation and the radius are learned, at most.
@@ -100,7 +102,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
         return df.filter("vec_id is not null and embedding is not null").filter(whole).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
     rows, asked = usable(vectors), usable(queries)
-    sample = [r.embedding for r in rows.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).collect()]
+    sample = [r.embedding for r in bounded_sample(rows, SAMPLE, ["vec_id"]).collect()]
     lengths = [len(v) for v in sample]
     length = max(sorted(set(lengths)), key=lengths.count, default=0)
     rows, asked = (x.filter(F.size("embedding") == length) for x in (rows, asked))

@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from cambio.operators.sampling import bounded_sample
+
 SHRINKAGE = 0.1
 #: Labelled documents from which scores are calibrated, at most.
 CALIBRATION_ROWS = 20_000
@@ -115,7 +117,7 @@ def fit(labelled: DataFrame, shrinkage: float = SHRINKAGE) -> Model | float:
             covariance[i, j] = covariance[j, i] = v
         classes.append(Normal.of(found[k].n / total, np.array(found[k].mean), covariance, shrinkage))
     model = Model((classes[0], classes[1]))
-    rows = labelled.select("features", "label").orderBy(F.xxhash64("features"), "label").limit(CALIBRATION_ROWS).collect()
+    rows = bounded_sample(labelled.select("features", "label"), CALIBRATION_ROWS, ["features", "label"]).collect()
     model.calibrate(np.array([r.features for r in rows]), np.array([r.label for r in rows]))
     return model
 

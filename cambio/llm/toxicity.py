@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Distinct labelled texts kept as examples, chosen by hash, at most.
+#: Distinct labelled texts kept as examples, chosen by hash, give or take a few in a hundred.
 EXAMPLES = 8000
 NEIGHBOURS = 31
 #: Examples in a block, and blocks that are scored before the others are ruled out.
@@ -57,18 +57,19 @@ class Examples:
         self.place = {t: i for i, t in enumerate(vocabulary)}
         places, times, commonest = [], [], []
         for c in counts:
-            places.append(np.fromiter(map(self.place.__getitem__, c), np.int64, len(c)))
-            times.append(np.fromiter(c.values(), float, len(c)))
+            places.append(np.fromiter(map(self.place.__getitem__, c), np.int32, len(c)))
+            times.append(np.fromiter(c.values(), np.int32, len(c)))
             commonest.append(max(zip(c.values(), c), default=(0, "")))
         # Alike examples share blocks: by label, then by their commonest term.
         order = sorted(range(len(ids)), key=lambda i: (labels[i], commonest[i], ids[i] is None, ids[i] or 0))
         self.ids, self.labels = [ids[i] for i in order], np.array([labels[i] for i in order], float)
         self.prior = float(self.labels.mean()) if ids else 0.5
         self.blocks = -(-len(ids) // BLOCK)
-        term = np.concatenate([np.zeros(0, np.int64), *(places[i] for i in order)])
-        column = np.repeat(np.arange(len(ids)), [len(places[i]) for i in order])
+        term = np.concatenate([np.zeros(0, np.int32), *(places[i] for i in order)])
+        column = np.repeat(np.arange(len(ids), dtype=np.int32), [len(places[i]) for i in order])
         self.importance = self._importance(term, column)
-        weight = (1 + np.log(np.concatenate([np.zeros(0), *(times[i] for i in order)]))) * self.importance[term]
+        weight = (1 + np.log(np.concatenate([np.zeros(0, np.int32), *(times[i] for i in order)]))) * self.importance[term]
+        del places, times
         weight /= np.sqrt(np.bincount(column, weight**2, len(ids)))[column]
         common = np.bincount(term, minlength=len(vocabulary)) * COMMON >= max(len(ids), 1)
         self.row = np.where(common, np.cumsum(common) - 1, -1)
@@ -77,10 +78,10 @@ class Examples:
         term, column, weight = term[~often], column[~often], weight[~often]
         by_term = np.argsort(term, kind="stable")
         term, self.column, self.weight = term[by_term], column[by_term], weight[by_term]
-        cell = term * self.blocks + self.column // BLOCK
+        cell = term.astype(np.int64) * self.blocks + self.column // BLOCK
         starts = np.flatnonzero(np.diff(cell, prepend=-1))
-        self.cell_starts, self.cell_block = np.append(starts, len(cell)), self.column[starts] // BLOCK
-        self.term_starts = np.searchsorted(term[starts], np.arange(len(vocabulary) + 1))
+        self.cell_starts, self.cell_block = np.append(starts, len(cell)).astype(np.int32), self.column[starts] // BLOCK
+        self.term_starts = np.searchsorted(term[starts], np.arange(len(vocabulary) + 1)).astype(np.int32)
         self.largest = np.maximum.reduceat(self.weight, starts) if len(starts) else np.zeros(0)
 
     def _importance(self, term: np.ndarray, column: np.ndarray) -> np.ndarray:
@@ -174,15 +175,18 @@ def fit(labelled: DataFrame) -> Examples:
         return pa.array([list(Counter(terms(t)).items()) for t in texts.to_pylist()], pa.map_(pa.string(), pa.int32()))
 
     rows = labelled.filter("label in (0, 1)").select("doc_id", "label", F.xxhash64("text").alias("chance"), "text")
-    last = rows.select("chance").distinct().orderBy("chance").limit(EXAMPLES).agg(F.max("chance")).first()[0]
+    # Hashes are spread evenly, so this share of them holds EXAMPLES texts but for chance.
+    share = EXAMPLES / max(rows.select("chance").distinct().count(), 1)
+    last = int(-(2**63) + min(share * 2**64, 2**64 - 2**11))
     # Of the rows with the larger label, the one with the smallest id stands for the text.
     row = F.struct((-F.col("label")).alias("less"), F.col("doc_id").isNull().alias("no_id"), "doc_id")
     texts = rows.filter(F.col("chance") <= F.lit(last)).groupBy("chance").agg(F.min(row).alias("row"), F.first("text").alias("text"))
     found = texts.select("row.doc_id", (-F.col("row.less")).alias("label"), count("text").alias("counts")).toArrow()
-    counts = found["counts"].combine_chunks()
+    ids, marks, counts = found["doc_id"].to_pylist(), found["label"].to_pylist(), found["counts"].combine_chunks()
+    del found
     keys, times, starts = counts.keys, counts.items.to_numpy(), counts.offsets.to_pylist()
     each = (Counter(dict(zip(keys[a:b].to_pylist(), times[a:b].tolist()))) for a, b in zip(starts, starts[1:]))
-    return Examples(sorted(pc.unique(keys).to_pylist()), each, found["doc_id"].to_pylist(), found["label"].to_pylist())
+    return Examples(sorted(pc.unique(keys).to_pylist()), each, ids, marks)
 
 
 def score(examples: Examples, text: str | Column = "text") -> Column:
