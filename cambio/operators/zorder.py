@@ -14,8 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
+from cambio.operators.sampling import bounded_sample
+
 BITS = 8
-#: Rows, chosen by hash, from which the boundaries are taken.
+#: Rows, chosen by hash, from which the boundaries are taken, at most.
 SAMPLE = 20_000
 
 
@@ -56,13 +58,12 @@ def zorder(df: DataFrame, columns: Sequence[str], files: int | None = None, bits
 
     Values are compared whole, so long ids with a common beginning are told
     apart.  The boundaries (at most ``2**bits - 1`` per column) are the quantiles
-    of ``SAMPLE`` rows, the only ones fetched to the driver.
+    of up to ``SAMPLE`` rows, the only ones fetched to the driver.
     """
     if len(columns) != 2:
         raise ValueError("zorder interleaves exactly two columns")
     keyed = df.withColumn("_k0", _orderable(df, columns[0])).withColumn("_k1", _orderable(df, columns[1]))
-    chance = F.xxhash64(*columns)
-    sample = keyed.select("_k0", "_k1", chance.alias("_chance")).orderBy("_chance").limit(SAMPLE).collect()
+    sample = bounded_sample(keyed.select("_k0", "_k1"), SAMPLE, ["_k0", "_k1"]).collect()
     cells = [_bucket(F.col(k), _bounds([r[k] for r in sample], 2**bits)) for k in ("_k0", "_k1")]
     # Within a cell rows are ranged by their values, so a crowded cell is split over files.
     order = ["_z", "_k1", "_k0"]
