@@ -4,20 +4,21 @@ A source gives each frequent term of its language a share, counted in
 billionths.  The audit lists how far the shares of every two sources of a
 language are apart, and which terms a source uses more than its language does.
 
-Counting terms moves their digests alone.  Each task writes what it counted
-next to the term's text, but only digests and counts are shuffled.  The
-smallest and largest text of each frequent digest then tell whether different
-terms share it; such digests are counted again by text.  Other terms get their
-text back only where the result shows them.
+Counting terms moves their digests alone.  Each task writes its counts by digest,
+and once the text of each digest it met.  The smallest and largest text of each
+frequent digest then tell whether different terms share it; such digests are
+counted again by text.  Other terms get their text back only where the result
+shows them.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,30 +31,50 @@ PRIOR = 5
 #: Terms listed per source.
 TOP_TERMS = 50
 #: Different terms that a task counts before it writes them out, and counts that one task compares.
-TERMS_HELD, COUNTS_PER_BLOCK = 300_000, 300_000
+TERMS_HELD, COUNTS_PER_BLOCK = 500_000, 300_000
 DIGEST_BITS = 64
 
 #: Terms are runs of ASCII letters and anything beyond ASCII; only A-Z are lower-cased.
 _LETTERS = bytes(b | 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256))
 
 
+_COUNTED = pa.schema([("lang", pa.string()), ("source", pa.string()), ("digest", pa.int64()), ("term", pa.string()), ("n", pa.int64()), ("docs", pa.int64())])
+
+
 def terms(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(_LETTERS).split()
 
 
-def term_counts(docs: DataFrame, digest_bits: int = DIGEST_BITS) -> DataFrame:
-    """What each task counted: lang, source, digest, term, n (occurrences) and docs (documents with it)."""
+def term_counts(docs: DataFrame, digest_bits: int = DIGEST_BITS) -> tuple[DataFrame, DataFrame]:
+    """What each task counted, and the texts that it met.
+
+    The first table has lang, source, digest, n (occurrences) and docs (documents
+    with the term), the second digest and term.
+    """
+
+    def digest(term: bytes) -> int:
+        return xxhash.xxh64_intdigest(term) >> (64 - digest_bits)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict = defaultdict(lambda: (Counter(), Counter()))
 
+        def rows(size: int, **columns) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([columns.get(f.name, pa.nulls(size, f.type)) for f in _COUNTED], schema=_COUNTED)
+
         def counted() -> Iterator[pa.RecordBatch]:
+            digests: dict[bytes, int] = {}
             for (lang, source), (n, having) in held.items():
-                fixed = [pa.repeat(pa.scalar(x, pa.string()), len(n)) for x in (lang, source)]
-                words = pa.array(n.keys(), pa.binary()).cast(pa.string())
-                numbers = pa.array(n.values(), pa.int64()), pa.array(map(having.__getitem__, n), pa.int64())
-                yield pa.RecordBatch.from_arrays([*fixed, words, *numbers], ["lang", "source", "term", "n", "docs"])
+                digests.update((t, digest(t)) for t in n.keys() - digests.keys())
+                yield rows(
+                    len(n),
+                    lang=pa.repeat(pa.scalar(lang, pa.string()), len(n)),
+                    source=pa.repeat(pa.scalar(source, pa.string()), len(n)),
+                    digest=_longs(map(digests.__getitem__, n), len(n)),
+                    n=pa.array(n.values(), pa.int64()),
+                    docs=pa.array(map(having.__getitem__, n), pa.int64()),
+                )
             held.clear()
+            yield rows(len(digests), digest=_longs(digests.values(), len(digests)), term=pa.array(digests, pa.binary()).cast(pa.string()))
 
         for batch in batches:
             for lang, source, text in zip(*(c.to_pylist() for c in batch.columns)):
@@ -65,8 +86,13 @@ def term_counts(docs: DataFrame, digest_bits: int = DIGEST_BITS) -> DataFrame:
         yield from counted()
 
     texts = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source")], F.col("text").cast("binary"))
-    found = texts.mapInArrow(count, "lang string, source string, term string, n long, docs long")
-    return found.withColumn("digest", F.shiftrightunsigned(F.xxhash64("term"), 64 - digest_bits))
+    found = persist(texts.mapInArrow(count, "lang string, source string, digest long, term string, n long, docs long"), "divergence")
+    return found.filter("term is null").drop("term"), found.filter("term is not null").select("digest", "term")
+
+
+def _longs(digests: Iterable[int], n: int) -> pa.Array:
+    """Unsigned 64-bit digests as the longs with the same bits."""
+    return pa.array(np.fromiter(digests, np.uint64, n).view(np.int64))
 
 
 def frequent(counted: DataFrame, key: str, least_documents: int) -> DataFrame:
@@ -74,22 +100,41 @@ def frequent(counted: DataFrame, key: str, least_documents: int) -> DataFrame:
     return counted.groupBy("lang", key).agg(F.sum("docs").alias("docs")).filter(F.col("docs") >= least_documents).select("lang", key)
 
 
-def kept_terms(counted: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> tuple[DataFrame, DataFrame]:
+def kept_terms(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, digest_bits: int = DIGEST_BITS) -> tuple[DataFrame, DataFrame]:
     """Occurrences of the kept terms of each language by source, and the texts of their digests.
 
     The first table has lang, source, digest, clash and n, where ``clash`` is
     null, or the term itself if different terms share the digest.  The second
     has digest and term, the first one of a digest that is shared.
     """
-    # Most terms are rare: they go before anything is counted by source or compared by text.
-    kept = persist(counted.join(frequent(counted, "digest", least_documents), ["lang", "digest"], "left_semi"), "divergence")
-    texts = persist(kept.groupBy("digest").agg(F.min("term").alias("term"), F.max("term").alias("last")), "divergence")
+    counted, met = term_counts(docs, digest_bits)
+    # Written first: a small table that later joins need not shuffle the counts for.
+    often = persist(frequent(counted, "digest", least_documents), "divergence")
+    texts = met.join(often.select("digest").distinct(), "digest", "left_semi")
+    texts = persist(texts.groupBy("digest").agg(F.min("term").alias("term"), F.max("term").alias("last")), "divergence")
     clashing = texts.filter("term < last").select("digest")
-    by_digest = kept.join(clashing, "digest", "left_anti").groupBy("lang", "source", "digest").agg(F.sum("n").alias("n"))
-    shared = kept.join(clashing, "digest", "left_semi")
-    by_text = shared.join(frequent(shared, "term", least_documents), ["lang", "term"], "left_semi")
-    split = by_text.groupBy("lang", "source", "digest", F.col("term").alias("clash")).agg(F.sum("n").alias("n"))
-    return by_digest.withColumn("clash", F.lit(None).cast("string")).unionByName(split), texts.select("digest", "term")
+    kept = counted.join(often, ["lang", "digest"], "left_semi").groupBy("lang", "source", "digest").agg(F.sum("n").alias("n"))
+    kept = kept.join(clashing, "digest", "left_anti").withColumn("clash", F.lit(None).cast("string"))
+    if not clashing.isEmpty():
+        kept = kept.unionByName(counts_by_text(docs, clashing, least_documents, digest_bits))
+    return kept, texts.select("digest", "term")
+
+
+def counts_by_text(docs: DataFrame, clashing: DataFrame, least_documents: int, digest_bits: int) -> DataFrame:
+    """The kept terms among those with a digest in ``clashing``, counted by their texts in another pass."""
+
+    @F.arrow_udf("array<struct<digest:long,term:string,n:long>>")
+    def by_text(texts: pa.Array) -> pa.Array:
+        kind = pa.list_(pa.struct([("digest", pa.int64()), ("term", pa.string()), ("n", pa.int64())]))
+        found = [Counter(terms(t)) for t in texts.to_pylist()]
+        digests = lambda c: _longs((xxhash.xxh64_intdigest(t) >> (64 - digest_bits) for t in c), len(c)).to_pylist()
+        return pa.array([[{"digest": d, "term": t.decode(), "n": n} for d, (t, n) in zip(digests(c), c.items())] for c in found], kind)
+
+    named = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source")], F.explode(by_text(F.col("text").cast("binary"))).alias("t"))
+    shared = named.select("lang", "source", "t.*").join(clashing, "digest", "left_semi").withColumn("docs", F.lit(1))
+    summed = persist(shared.groupBy("lang", "source", "digest", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")), "divergence")
+    kept = summed.join(frequent(summed, "term", least_documents), ["lang", "term"], "left_semi")
+    return kept.select("lang", "source", "digest", "n", F.col("term").alias("clash"))
 
 
 def share(n: Column | str, total: str = "total", terms_kept: str = "terms") -> Column:
@@ -138,8 +183,7 @@ def audit(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, top_terms: in
     Null texts, languages and sources count as empty ones; repeated rows count
     each time; other columns are not read.
     """
-    counted = persist(term_counts(docs, digest_bits), "divergence")
-    kept, texts = kept_terms(counted, least_documents)
+    kept, texts = kept_terms(docs, least_documents, digest_bits)
     kept = persist(kept, "divergence")
     by_lang = kept.groupBy("lang", "digest", "clash").agg(F.sum("n").alias("n_lang"))
     of_lang = by_lang.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("n_lang").alias("total_lang"))
