@@ -27,7 +27,7 @@ SPACE = "▁"
 #: Latin letters, with accents and phonetic ones, as a range of a pattern.
 LATIN = "A-Za-zÀ-ʯḀ-ỿ"
 #: Words whose ids a worker remembers, in each of two generations.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 #: States of the search that a worker keeps.
 REACHED = 200_000
 NEVER = float("inf")
