@@ -87,7 +87,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of every document with its nearest examples, learned from labelled ones that are not held out."""
     docs = read(prepare(spark), tables_dir, "documents").select("doc_id", "text").withColumn("held_out", held_out(5, 0))
-    examples = toxicity.fit(docs.filter("not held_out").join(labels(spark, tables_dir, "toxic"), "doc_id"))
+    examples = toxicity.fit(docs.filter("not held_out"), labels(spark, tables_dir, "toxic"))
     scored = docs.select("doc_id", "held_out", toxicity.score(examples).alias("judged"))
     return scored.select("doc_id", "held_out", "judged.*", (F.col("judged.score") >= 0.5).cast("int").alias("predicted"))
 

@@ -23,6 +23,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cambio.llm.common import persist
+
 #: Distinct labelled texts kept as examples, chosen by hash, give or take a few in a hundred.
 EXAMPLES = 8000
 NEIGHBOURS = 31
@@ -164,24 +166,30 @@ class Examples:
         return judged
 
 
-def fit(labelled: DataFrame) -> Examples:
-    """Examples from ``labelled`` (doc_id, text and label 0 or 1; other rows are left out).
+def fit(docs: DataFrame, labels: DataFrame) -> Examples:
+    """Examples from ``docs`` (doc_id, text) with a label 0 or 1 in ``labels`` (doc_id, label); others are left out.
 
     A text that comes many times is one example, toxic if any of its rows is.
+    Examples are chosen by the hashes of their texts; only the texts chosen are
+    fetched.
     """
 
     @F.arrow_udf("map<string,int>")
     def count(texts: pa.Array) -> pa.Array:
         return pa.array([list(Counter(terms(t)).items()) for t in texts.to_pylist()], pa.map_(pa.string(), pa.int32()))
 
-    rows = labelled.filter("label in (0, 1)").select("doc_id", "label", F.xxhash64("text").alias("chance"), "text")
+    hashed = docs.select("doc_id", F.xxhash64("text").alias("chance"))
+    rows = persist(hashed.join(labels.filter("label in (0, 1)").select("doc_id", "label"), "doc_id"), "toxicity")
     # Hashes are spread evenly, so this share of them holds EXAMPLES texts but for chance.
     share = EXAMPLES / max(rows.select("chance").distinct().count(), 1)
     last = int(-(2**63) + min(share * 2**64, 2**64 - 2**11))
     # Of the rows with the larger label, the one with the smallest id stands for the text.
-    row = F.struct((-F.col("label")).alias("less"), F.col("doc_id").isNull().alias("no_id"), "doc_id")
-    texts = rows.filter(F.col("chance") <= F.lit(last)).groupBy("chance").agg(F.min(row).alias("row"), F.first("text").alias("text"))
-    found = texts.select("row.doc_id", (-F.col("row.less")).alias("label"), count("text").alias("counts")).toArrow()
+    row = F.struct((-F.col("label")).alias("less"), "doc_id")
+    chosen = persist(rows.filter(F.col("chance") <= F.lit(last)).groupBy("chance").agg(F.min(row).alias("row")), "toxicity")
+    # There are about EXAMPLES of them, whatever the size of the corpus.
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("chance"))
+    texts = texts.join(F.broadcast(chosen.select("chance", "row.*")), ["doc_id", "chance"]).dropDuplicates(["chance"])
+    found = texts.select("doc_id", (-F.col("less")).alias("label"), count("text").alias("counts")).toArrow()
     ids, marks, counts = found["doc_id"].to_pylist(), found["label"].to_pylist(), found["counts"].combine_chunks()
     del found
     keys, times, starts = counts.keys, counts.items.to_numpy(), counts.offsets.to_pylist()

@@ -134,10 +134,10 @@ def test_toxicity_of_made_up_texts(spark):
     rows = [(i, make(i % 2), i % 2) for i in range(200)] + [(None, None, 0), (900, "", 0), (901, "no label", None)]
     labelled = spark.createDataFrame(rows, "doc_id long, text string, label int")
     asked = spark.createDataFrame([("some GROK here",), ("plain words",), ("",), (None,)], "text string")
-    found = [r.j for r in asked.select(toxicity.score(toxicity.fit(labelled)).alias("j")).collect()]
+    found = [r.j for r in asked.select(toxicity.score(toxicity.fit(labelled, labelled)).alias("j")).collect()]
     assert [j.score > 0.5 for j in found] == [True, False, False, False]
     assert found[0].evidence and all(i % 2 for i in found[0].evidence)
-    nothing = toxicity.fit(labelled.limit(0))
+    nothing = toxicity.fit(labelled, labelled.limit(0))
     assert [r.j.score for r in asked.select(toxicity.score(nothing).alias("j")).collect()] == [0.5] * 4
 
 
@@ -154,7 +154,7 @@ def test_copied_toxic_texts_do_not_hide_rarer_words(spark):
     long = [" ".join(f"long{i}x{j}" for j in range(600)) for i in range(3)]
     texts = [(t, 1) for t in long * 60] + [(make() + " grok", 1) for _ in range(40)] + [(make(), 0) for _ in range(300)]
     labelled = spark.createDataFrame([(i, t, y) for i, (t, y) in enumerate(texts)], "doc_id long, text string, label int")
-    examples = toxicity.fit(labelled)
+    examples = toxicity.fit(labelled, labelled)
     assert len(examples.ids) == len({t for t, _ in texts})
     assert set(examples.place) == {w for t, _ in texts for w in t.split()}
     assert examples.judge("some grok here")[0] > 0.5 > examples.judge("some words here")[0]
