@@ -14,15 +14,15 @@ shows them.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cambio.llm.common import persist
+from cambio.operators.sizing import broadcast_if_small
 
 #: A term is kept if at least so many documents of the language have it.
 LEAST_DOCUMENTS = 30
@@ -38,7 +38,7 @@ DIGEST_BITS = 64
 _LETTERS = bytes(b | 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256))
 
 
-_COUNTED = pa.schema([("lang", pa.string()), ("source", pa.string()), ("digest", pa.int64()), ("term", pa.string()), ("n", pa.int64()), ("docs", pa.int64())])
+_COUNTED = pa.schema([("lang", pa.string()), ("source", pa.string()), ("term", pa.string()), ("n", pa.int64()), ("docs", pa.int64())])
 
 
 def terms(text: bytes | None) -> list[bytes]:
@@ -52,9 +52,6 @@ def term_counts(docs: DataFrame, digest_bits: int = DIGEST_BITS) -> tuple[DataFr
     with the term), the second digest and term.
     """
 
-    def digest(term: bytes) -> int:
-        return xxhash.xxh64_intdigest(term) >> (64 - digest_bits)
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict = defaultdict(lambda: (Counter(), Counter()))
 
@@ -62,19 +59,18 @@ def term_counts(docs: DataFrame, digest_bits: int = DIGEST_BITS) -> tuple[DataFr
             return pa.RecordBatch.from_arrays([columns.get(f.name, pa.nulls(size, f.type)) for f in _COUNTED], schema=_COUNTED)
 
         def counted() -> Iterator[pa.RecordBatch]:
-            digests: dict[bytes, int] = {}
             for (lang, source), (n, having) in held.items():
-                digests.update((t, digest(t)) for t in n.keys() - digests.keys())
                 yield rows(
                     len(n),
                     lang=pa.repeat(pa.scalar(lang, pa.string()), len(n)),
                     source=pa.repeat(pa.scalar(source, pa.string()), len(n)),
-                    digest=_longs(map(digests.__getitem__, n), len(n)),
+                    term=pa.array(n.keys(), pa.binary()).cast(pa.string()),
                     n=pa.array(n.values(), pa.int64()),
                     docs=pa.array(map(having.__getitem__, n), pa.int64()),
                 )
+            met = set().union(*(n for n, _ in held.values()))
             held.clear()
-            yield rows(len(digests), digest=_longs(digests.values(), len(digests)), term=pa.array(digests, pa.binary()).cast(pa.string()))
+            yield rows(len(met), term=pa.array(met, pa.binary()).cast(pa.string()))
 
         for batch in batches:
             for lang, source, text in zip(*(c.to_pylist() for c in batch.columns)):
@@ -86,13 +82,16 @@ def term_counts(docs: DataFrame, digest_bits: int = DIGEST_BITS) -> tuple[DataFr
         yield from counted()
 
     texts = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source")], F.col("text").cast("binary"))
-    found = persist(texts.mapInArrow(count, "lang string, source string, digest long, term string, n long, docs long"), "divergence")
+    found = texts.mapInArrow(count, "lang string, source string, term string, n long, docs long")
+    # Rows of counts keep the digest alone.
+    text = F.when(F.col("lang").isNull(), F.col("term")).alias("term")
+    found = persist(found.select("lang", "source", digest("term", digest_bits).alias("digest"), text, "n", "docs"), "divergence")
     return found.filter("term is null").drop("term"), found.filter("term is not null").select("digest", "term")
 
 
-def _longs(digests: Iterable[int], n: int) -> pa.Array:
-    """Unsigned 64-bit digests as the longs with the same bits."""
-    return pa.array(np.fromiter(digests, np.uint64, n).view(np.int64))
+def digest(term: str, bits: int) -> Column:
+    """A hash of ``bits`` bits; fewer than 64 make different terms share it."""
+    return F.shiftrightunsigned(F.xxhash64(term), 64 - bits)
 
 
 def frequent(counted: DataFrame, key: str, least_documents: int) -> DataFrame:
@@ -108,12 +107,12 @@ def kept_terms(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, digest_b
     has digest and term, the first one of a digest that is shared.
     """
     counted, met = term_counts(docs, digest_bits)
-    # Written first: a small table that later joins need not shuffle the counts for.
+    # Far fewer than all terms: unless they are very many, the counts need no shuffle to find theirs.
     often = persist(frequent(counted, "digest", least_documents), "divergence")
-    texts = met.join(often.select("digest").distinct(), "digest", "left_semi")
+    texts = met.join(broadcast_if_small(often.select("digest").distinct()), "digest", "left_semi")
     texts = persist(texts.groupBy("digest").agg(F.min("term").alias("term"), F.max("term").alias("last")), "divergence")
     clashing = texts.filter("term < last").select("digest")
-    kept = counted.join(often, ["lang", "digest"], "left_semi").groupBy("lang", "source", "digest").agg(F.sum("n").alias("n"))
+    kept = counted.join(broadcast_if_small(often), ["lang", "digest"], "left_semi").groupBy("lang", "source", "digest").agg(F.sum("n").alias("n"))
     kept = kept.join(clashing, "digest", "left_anti").withColumn("clash", F.lit(None).cast("string"))
     if not clashing.isEmpty():
         kept = kept.unionByName(counts_by_text(docs, clashing, least_documents, digest_bits))
@@ -123,15 +122,13 @@ def kept_terms(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, digest_b
 def counts_by_text(docs: DataFrame, clashing: DataFrame, least_documents: int, digest_bits: int) -> DataFrame:
     """The kept terms among those with a digest in ``clashing``, counted by their texts in another pass."""
 
-    @F.arrow_udf("array<struct<digest:long,term:string,n:long>>")
+    @F.arrow_udf("map<string,long>")
     def by_text(texts: pa.Array) -> pa.Array:
-        kind = pa.list_(pa.struct([("digest", pa.int64()), ("term", pa.string()), ("n", pa.int64())]))
-        found = [Counter(terms(t)) for t in texts.to_pylist()]
-        digests = lambda c: _longs((xxhash.xxh64_intdigest(t) >> (64 - digest_bits) for t in c), len(c)).to_pylist()
-        return pa.array([[{"digest": d, "term": t.decode(), "n": n} for d, (t, n) in zip(digests(c), c.items())] for c in found], kind)
+        found = [[(t.decode(), n) for t, n in Counter(terms(text)).items()] for text in texts.to_pylist()]
+        return pa.array(found, pa.map_(pa.string(), pa.int64()))
 
-    named = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source")], F.explode(by_text(F.col("text").cast("binary"))).alias("t"))
-    shared = named.select("lang", "source", "t.*").join(clashing, "digest", "left_semi").withColumn("docs", F.lit(1))
+    named = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source")], F.explode(by_text(F.col("text").cast("binary"))).alias("term", "n"))
+    shared = named.withColumn("digest", digest("term", digest_bits)).join(clashing, "digest", "left_semi").withColumn("docs", F.lit(1))
     summed = persist(shared.groupBy("lang", "source", "digest", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")), "divergence")
     kept = summed.join(frequent(summed, "term", least_documents), ["lang", "term"], "left_semi")
     return kept.select("lang", "source", "digest", "n", F.col("term").alias("clash"))
