@@ -25,6 +25,12 @@ def persist(df: DataFrame, name: str) -> DataFrame:
     return materialize(df, run_folder(df.sparkSession, name))
 
 
+def few_texts_at_once(spark: SparkSession) -> SparkSession:
+    """Hand texts to Python workers in small batches, since documents can be long and workers keep their memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    return spark
+
+
 def row_key() -> Column:
     """One key per (doc_id, text), with nulls told apart from empty texts.
 

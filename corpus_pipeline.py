@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cambio.llm import exact_dedup, language, mixing, pieces, simhash
-from cambio.llm.common import free_name, persist, read
+from cambio.llm.common import few_texts_at_once, free_name, persist, read
 from cambio.llm.queries import archive_and_batch
 from cambio.session import prepare
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose text is in some language: null texts and texts without a letter go."""
+    few_texts_at_once(spark)
     net = language.fit(docs)
     if net is None:  # without any known language, no text can be told to be in none
         return docs.filter(F.col("text").rlike(r"\p{L}"))
@@ -36,6 +37,7 @@ def without_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each class of near-duplicates."""
+    few_texts_at_once(spark)
     return simhash.keep_one_per_class(docs)
 
 
@@ -46,6 +48,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def encoded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with their SentencePiece ids, and whether these decode to the text as it was."""
+    few_texts_at_once(spark)
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     with_ids = pieces.encode(docs, model)
     ids = with_ids.columns[-1]
