@@ -18,7 +18,7 @@ from cambio import session
 from cambio.operators.scd2 import merge_changes
 from cambio.operators.zorder import zorder
 from cambio.plans import history as hist
-from cambio.plans import marts, quality, rates, staging, valuation
+from cambio.plans import gains, marts, own_prices, quality, rates, reported_months, staging, valuation
 from cambio.plans.snapshots import advance_snapshot, first_load_snapshot, latest_load_changes, upsert_current_users
 from cambio.schemas import RATE_CANDLES
 from cambio.sources import files, tables
@@ -179,6 +179,33 @@ def rate_lookup_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return valued
 
 
+def value_at_own_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed transactions without a USD value, valued at daily prices from the exchange's
+    own trades; the prices are written as ``daily_own_prices``."""
+    wh = _wh(spark, tables_dir)
+    prices = tables.materialize(own_prices.daily_own_prices(wh.stg_transactions), f"{wh.work_dir}/daily_own_prices")
+    return own_prices.value_at_own_prices(own_prices.without_value(wh.valued_close), prices)
+
+
+def realised_gains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user, coin and month, what sold coins brought in and had cost, earliest bought units first."""
+    wh = _wh(spark, tables_dir)
+    steps = gains.coin_steps(valuation.value_as_of(wh.stg_transactions, wh.usdt_rates_close))
+    steps = tables.materialize(steps, f"{wh.work_dir}/coin_steps")
+    return gains.realised_gains(tables.materialize(gains.with_running_totals(steps), f"{wh.work_dir}/coin_totals"))
+
+
+def monthly_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each month's completed USD volume has moved since its first report, and why."""
+    wh = _wh(spark, tables_dir)
+    loads = wh.raw("user_extracts").select("load_at").distinct()
+    txns = reported_months.transaction_versions(wh.raw("exchange_txns"), wh.raw("txn_changes"))
+    candles = reported_months.candle_versions(wh.raw("rate_candles"), wh.raw("candle_changes"))
+    txns = tables.materialize(reported_months.with_reports(txns, "created_at", loads), f"{wh.work_dir}/transaction_versions")
+    candles = tables.materialize(reported_months.with_reports(candles, "open_time", loads), f"{wh.work_dir}/candle_versions")
+    return reported_months.monthly_restatement(txns, candles)
+
+
 # history -------------------------------------------------------------------
 def kyc_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Numbered validity ranges of every user's KYC level."""

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from cambio.functions.calendar import hour_of
 from cambio.functions.money import positive_or_null, reciprocal, to_usd
-from cambio.operators.sizing import broadcast_if_small
 
 QUOTE = "USDT"
 
@@ -63,20 +62,19 @@ def normalize_rates(stg_rates: DataFrame, quote: str = QUOTE, rate_mode: str = "
     raise ValueError(f"unknown rate_mode {rate_mode!r}")
 
 
-def attach_rates(stg_txns: DataFrame, rates: DataFrame, broadcast_rows: int | None = None) -> DataFrame:
+def attach_rates(stg_txns: DataFrame, rates: DataFrame) -> DataFrame:
     """Each transaction with the rate of its source and destination currency in its own hour.
 
     Two left equi-joins on (hour, currency); repeated candles multiply rows.
-    The rate lookup (currencies x hours) is broadcast when its row count is
-    within bounds, so the transactions are not shuffled at all; otherwise it
-    is a shuffle join that adaptive execution splits on hot keys.
+    Rates (currencies x hours) below ``spark.sql.autoBroadcastJoinThreshold`` go
+    to every executor, so that transactions are not shuffled; larger ones meet
+    them in a shuffle join that adaptive execution splits on hot keys.
     """
     lookup = rates.select(
         F.col("hour_start").alias("_hour"),
         F.col("base_currency").alias("_currency"),
         F.col("effective_usdt_rate").alias("_rate"),
     )
-    lookup = broadcast_if_small(lookup) if broadcast_rows is None else broadcast_if_small(lookup, broadcast_rows)
     txns = stg_txns.select(*TXN_COLUMNS).withColumn("_txn_hour", hour_of("created_at"))
     src = lookup.select(
         F.col("_hour").alias("_src_hour"), F.col("_currency").alias("_src_currency"), F.col("_rate").alias("source_to_usdt_rate")
@@ -128,10 +126,10 @@ def value_with_rates(with_rates: DataFrame, quote: str = QUOTE) -> DataFrame:
     )
 
 
-def value_transactions(stg_txns: DataFrame, rates: DataFrame, quote: str = QUOTE, broadcast_rows: int | None = None) -> DataFrame:
+def value_transactions(stg_txns: DataFrame, rates: DataFrame, quote: str = QUOTE) -> DataFrame:
     """int_transactions_with_usd from staged transactions and a rate table
     (``usdt_rates`` or ``usdt_rates_close``)."""
-    return value_with_rates(attach_rates(stg_txns, rates, broadcast_rows), quote)
+    return value_with_rates(attach_rates(stg_txns, rates), quote)
 
 
 def rates_as_of(stg_txns: DataFrame, rates: DataFrame) -> DataFrame:

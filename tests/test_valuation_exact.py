@@ -87,9 +87,13 @@ def test_valuation_matches_exact_arithmetic(spark):
         stg_t = staging.clean_transactions(spark.createDataFrame(txns, EXCHANGE_TXNS))
         stg_r = staging.clean_rates(spark.createDataFrame(candles, RATE_CANDLES))
         for mode, rates in (("inverse", valuation.usdt_rates(stg_r)), ("close", valuation.usdt_rates_close(stg_r))):
-            for limit in (None, 0):  # broadcast lookup, and the shuffle join beyond the size limit
-                got = Counter(
-                    (r.txn_id, r.usd_value_estimated, r.usd_calculation_method)
-                    for r in valuation.value_transactions(stg_t, rates, broadcast_rows=limit).collect()
-                )
+            for limit in ("10MB", "-1"):  # rates sent to every executor, and the shuffle join of larger ones
+                spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+                try:
+                    got = Counter(
+                        (r.txn_id, r.usd_value_estimated, r.usd_calculation_method)
+                        for r in valuation.value_transactions(stg_t, rates).collect()
+                    )
+                finally:
+                    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
                 assert got == expected_rows(txns, candles, mode), (seed, mode, limit)
