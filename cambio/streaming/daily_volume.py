@@ -1,28 +1,20 @@
 """Continuously maintained daily pair volumes over the transaction stream.
 
-Arriving transactions are staged, valued (stream-static join with the hourly
-rates) and matched to the KYC ranges (stream-static join with the history).
-A stateful operator keyed by ``txn_id`` keeps the best candidate seen so far,
-ranked as the batch fact ranks them (``marts.candidate_order``), in
-Spark's checkpointed state store; whenever the choice for a transaction
-changes it emits a retraction of the old row and the new row.  A second
-stage folds these signed rows into the small per-(day, pair) measure table,
-written as one version per micro-batch.  No watermark is set, so no row is
-ever dropped for lateness and earlier days are updated when late rows arrive.
+Each micro-batch of arriving transactions is staged, valued with the hourly
+rates and matched to the KYC ranges.  Of every transaction the best candidate
+seen so far counts, ranked as the batch fact ranks them
+(``marts.candidate_order``).  These choices are kept in a table to which a
+micro-batch adds those that it made or changed.  A changed choice takes the old
+row back from the small per-(day, pair) measure table and adds the new one.
+Both tables are versioned by micro-batch, so one that is repeated after a
+failure counts once.  No watermark is set, so no row is ever dropped for
+lateness and earlier days are updated when late rows arrive.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-from decimal import Decimal
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from cambio import session
 from cambio.functions.money import USD_TYPE, decimal_mean
@@ -33,99 +25,58 @@ from cambio.streaming.sources import BatchVersions, run_to_end, stream_table
 
 KEYS = ["transaction_date", "source_currency", "destination_currency"]
 
-_CHOICE = ["vf", "status", "usd", "day", "src", "dst"]
-
-STATE_SCHEMA = StructType(
-    [StructField("vf", LongType())] + [StructField(c, StringType()) for c in _CHOICE[1:]]
-)
-
-DELTA_SCHEMA = StructType(
-    [StructField("sign", IntegerType()), StructField("txn_id", StringType())]
-    + [StructField(c, StringType()) for c in _CHOICE[1:]]
-)
-
+def candidates(txns: DataFrame, rates: DataFrame, history: DataFrame, hot: DataFrame) -> DataFrame:
+    """(txn_id, choice) of raw transactions, valued and matched to their KYC range.
 
-def _rank(row: tuple) -> tuple:
-    """Sort key of a candidate, best first, as the batch fact orders them:
-    latest range start, then status, USD value, day and currencies, nulls first."""
-    vf, status, usd, day, src, dst = row
-
-    def nulls_first(v):
-        return (0,) if v is None else (1, v)
-
-    return (
-        -(vf if vf is not None else -(2**62)),
-        nulls_first(status),
-        nulls_first(None if usd is None else Decimal(usd)),
-        nulls_first(day),
-        nulls_first(src),
-        nulls_first(dst),
-    )
-
-
-def _clean(v):
-    if v is None or (isinstance(v, float) and pd.isna(v)):
-        return None
-    return v
-
-
-def best_candidate(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Keep the best candidate of one transaction; emit -old/+new when it changes."""
-    old = tuple(state.get) if state.exists else None
-    best = old
-    best_rank = _rank(old) if old is not None else None
-    for pdf in batches:
-        columns = [pdf[c].tolist() for c in _CHOICE]
-        for values in zip(*columns):
-            row = tuple(_clean(v) for v in values)
-            row = (int(row[0]) if row[0] is not None else None,) + row[1:]
-            rank = _rank(row)
-            if best_rank is None or rank < best_rank:
-                best, best_rank = row, rank
-    if best is None or best == old:
-        return
-    state.update(best)
-    rows = ([(-1, key[0], *old[1:])] if old is not None else []) + [(1, key[0], *best[1:])]
-    yield pd.DataFrame.from_records(rows, columns=["sign", "txn_id", *_CHOICE[1:]])
-
-
-def candidates(stream: DataFrame, rates: DataFrame, history: DataFrame, hot: DataFrame) -> DataFrame:
-    """Valued, KYC-matched rows of a raw transaction stream, with the fields the choice needs."""
-    valued = valuation.value_transactions(staging.clean_transactions(stream), rates)
+    The least ``choice`` of a transaction is its best: the latest range start,
+    then status, USD value, day and currencies, nulls first.
+    """
+    valued = valuation.value_transactions(staging.clean_transactions(txns), rates)
     matched = marts.point_in_time_join(valued, history, hot=hot)
-    return matched.select(
-        "txn_id",
-        F.unix_micros("valid_from").alias("vf"),
+    choice = F.struct(
+        (-F.unix_micros("valid_from")).alias("range_order"),
         "status",
-        F.col("usd_value_estimated").cast("string").alias("usd"),
-        F.date_format("created_at", "yyyy-MM-dd").alias("day"),
+        F.col("usd_value_estimated").alias("usd"),
+        F.to_date("created_at").alias("day"),
         F.col("source_currency").alias("src"),
         F.col("destination_currency").alias("dst"),
     )
+    return matched.select("txn_id", choice.alias("choice"))
 
 
-def signed_rows(cands: DataFrame) -> DataFrame:
-    """Signed rows (+new, -retracted) from the per-transaction choice.
+def changed_choices(earlier: DataFrame | None, arrived: DataFrame) -> DataFrame:
+    """(txn_id, choice, replaced): transactions whose best candidate is among those that ``arrived``.
 
-    The state function is shipped to executors by value, so they need not
-    have this package installed.
+    ``earlier`` has the choices up to now, ``replaced`` the one that no longer holds, if any.
     """
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    return cands.groupBy("txn_id").applyInPandasWithState(
-        best_candidate, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    best = arrived.groupBy("txn_id").agg(F.min("choice").alias("choice"))
+    if earlier is None:
+        return best.withColumn("replaced", F.lit(None).cast(best.schema["choice"].dataType))
+    # Only transactions that come again are looked up, so old choices need not be shuffled for a small batch.
+    again = earlier.alias("e").join(best.alias("b"), F.col("e.txn_id").eqNullSafe(F.col("b.txn_id")), "left_semi")
+    both = best.withColumn("replaced", F.lit(None).cast(best.schema["choice"].dataType)).unionByName(
+        again.select("txn_id", "choice", F.col("choice").alias("replaced"))
     )
+    merged = both.groupBy("txn_id").agg(F.min("choice").alias("choice"), F.min("replaced").alias("replaced"))
+    return merged.filter("replaced is null or choice <> replaced")
+
+
+def signed_rows(changed: DataFrame) -> DataFrame:
+    """The new choice of each transaction with sign 1 and the one that it replaces with sign -1."""
+    new = F.struct(F.lit(1).alias("sign"), F.col("choice").alias("row"))
+    old = F.struct(F.lit(-1).alias("sign"), F.col("replaced").alias("row"))
+    return changed.select(F.explode(F.array(new, old)).alias("_")).filter("_.row is not null").select("_.sign", "_.row.*")
 
 
 def _measures(delta: DataFrame) -> DataFrame:
     """Signed per-(day, pair) measures of a batch of signed rows."""
-    usd = F.col("usd").cast(USD_TYPE)
-    sign = F.col("sign")
+    usd, sign = F.col("usd"), F.col("sign")
     done = F.col("status") == marts.COMPLETED
     done_valued = done & usd.isNotNull()
     contributes = F.coalesce(~done, F.lit(True)) | done_valued
     signed_usd = F.when(sign > 0, usd).otherwise(-usd)
     return delta.groupBy(
-        F.to_date("day").alias("transaction_date"),
+        F.col("day").alias("transaction_date"),
         F.col("src").alias("source_currency"),
         F.col("dst").alias("destination_currency"),
     ).agg(
@@ -165,16 +116,10 @@ def publish(measures: DataFrame) -> DataFrame:
     )
 
 
-#: State store for the per-transaction choices: on disk (RocksDB) rather than
-#: executor memory, since it holds one entry per transaction ever seen.
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
 def run_daily_volume(spark: SparkSession, tables_dir: str, folder: str, max_files_per_trigger: int | None = None,
                      glob: str | None = None) -> DataFrame:
     """Run the stream until drained; return the maintained daily pair volumes."""
     session.prepare(spark)
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     wh_rates = valuation.usdt_rates(staging.clean_rates(tables.rate_candles(spark, tables_dir)))
     history = tables.materialize(
         hist.kyc_history(hist.kyc_snapshot(tables.user_extracts(spark, tables_dir))), f"{folder}/kyc_history"
@@ -182,17 +127,18 @@ def run_daily_volume(spark: SparkSession, tables_dir: str, folder: str, max_file
     txns = tables.exchange_txns(spark, tables_dir)
     hot = tables.materialize(marts.hot_keys(staging.clean_transactions(txns).select("user_id"), ["user_id"]), f"{folder}/hot_users")
     stream = stream_table(spark, tables_dir, "exchange_txns", max_files_per_trigger, glob)
-    versions = BatchVersions(spark, f"{folder}/measures")
+    versions, choices = BatchVersions(spark, f"{folder}/measures"), BatchVersions(spark, f"{folder}/choices")
 
-    def merge(delta: DataFrame, batch_id: int) -> None:
-        versions.write(fold(versions.before(batch_id), delta), batch_id)
+    def merge(txns: DataFrame, batch_id: int) -> None:
+        arrived = candidates(txns, wh_rates, history, hot)
+        changed = choices.write(changed_choices(choices.all_before(batch_id), arrived), batch_id)
+        versions.write(fold(versions.before(batch_id), signed_rows(changed)), batch_id)
 
-    signed = signed_rows(candidates(stream, wh_rates, history, hot))
-    run_to_end(signed.writeStream.outputMode("append").foreachBatch(merge), f"{folder}/checkpoint")
+    run_to_end(stream.writeStream.foreachBatch(merge), f"{folder}/checkpoint")
     latest = versions.latest()
     if latest is None:
-        empty = spark.createDataFrame([], DELTA_SCHEMA)
-        return publish(fold(None, empty))
+        none = changed_choices(None, candidates(txns.limit(0), wh_rates, history, hot))
+        return publish(fold(None, signed_rows(none)))
     return publish(latest)
 
 

@@ -41,7 +41,7 @@ _LOG = StructType([StructField("batch_id", LongType())])
 
 
 class BatchVersions:
-    """A small table rewritten by every micro-batch, kept as one folder per batch.
+    """A table that every micro-batch rewrites or adds to, kept as one folder per batch.
 
     Batch ``b`` reads the version of the latest earlier logged batch and
     writes ``v=b``, never the folder it reads; re-running a batch after a
@@ -66,13 +66,20 @@ class BatchVersions:
         earlier = [b for b in self._logged() if b < batch_id]
         return self.spark.read.parquet(f"{self.folder}/v={earlier[-1]}") if earlier else None
 
+    def all_before(self, batch_id: int) -> DataFrame | None:
+        """What all earlier batches wrote, for a table that batches add to."""
+        earlier = [f"{self.folder}/v={b}" for b in self._logged() if b < batch_id]
+        return self.spark.read.option("basePath", self.folder).parquet(*earlier).drop("v") if earlier else None
+
     def latest(self) -> DataFrame | None:
         done = self._logged()
         return self.spark.read.parquet(f"{self.folder}/v={done[-1]}") if done else None
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
+    def write(self, df: DataFrame, batch_id: int) -> DataFrame:
+        """Write the version of a batch and log it; returns it as written."""
         df.write.mode("overwrite").parquet(f"{self.folder}/v={batch_id}")
         self.spark.createDataFrame([(batch_id,)], _LOG).coalesce(1).write.mode("append").parquet(f"{self.folder}/_log")
+        return self.spark.read.parquet(f"{self.folder}/v={batch_id}")
 
 
 def run_to_end(writer, checkpoint: str):

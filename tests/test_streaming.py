@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cambio import jobs
 from cambio.schemas import CANDLE_PAGES, EXCHANGE_TXNS
 from cambio.streaming.candles import run_candle_ingest
-from cambio.streaming.daily_volume import run_daily_volume
+from cambio.streaming.daily_volume import changed_choices, run_daily_volume, signed_rows
 from cambio.streaming.valuation import run_valuation
 
 
@@ -62,6 +62,15 @@ def test_daily_volume_stream_equals_batch(spark, tables, tmp_path):
     assert bag(result) == bag(jobs.daily_pair_volume(spark, tables))
 
 
+def test_a_better_candidate_takes_the_old_one_back(spark):
+    choice = "struct<range_order:long,status:string,usd:decimal(38,6),day:date,src:string,dst:string>"
+    rows = lambda *r: spark.createDataFrame([(i, (o, s, None, None, None, None)) for i, o, s in r], f"txn_id string, choice {choice}")
+    changed = changed_choices(rows(("a", -1, "pending"), ("b", -1, "completed"), ("c", 0, None)), rows(("a", -2, "x"), ("a", -1, "x"), ("b", -1, "pending"), ("d", 0, "x")))
+    assert "Python" not in changed._jdf.queryExecution().sparkPlan().toString()
+    signed = Counter((r.sign, r.range_order, r.status) for r in signed_rows(changed).collect())
+    assert signed == Counter([(-1, -1, "pending"), (1, -2, "x"), (1, 0, "x")])
+
+
 def test_candle_stream_equals_stitch(spark, tables, tmp_path):
     result = run_candle_ingest(spark, tables, str(tmp_path / "state"), max_files_per_trigger=1, glob="pagepart*.parquet")
     assert bag(result) == bag(jobs.stitch_pages(spark, tables))
