@@ -46,7 +46,8 @@ def with_reports(rows: DataFrame, time: str, loads: DataFrame) -> DataFrame:
     points = points.withColumn("reported_at", F.min("reported_at").over(Window.orderBy("at").rangeBetween(0, Window.unboundedFollowing)))
     points = points.withColumn("last", F.max("reported_at").over(Window.partitionBy()))
     reports = points.filter("month is not null and reported_at is not null").drop("at")
-    found = rows.withColumn("month", month).join(reports, "month")
+    # Sent to every task: dealt out by month, all rows of a month would meet in one.
+    found = rows.withColumn("month", month).join(F.broadcast(reports), "month")
     return found.withColumn("at_report", seen_at(F.col("reported_at"))).withColumn("now", seen_at(F.col("last"))).filter("at_report or now")
 
 

@@ -9,6 +9,7 @@ from cambio import jobs
 from cambio.functions.text import strip_spaces
 from cambio.plans import staging, valuation
 from cambio.plans.incremental import load_times
+from cambio.plans.reported_months import with_reports
 from cambio.plans.restatement import newly_seen
 from cambio.sources import tables
 
@@ -41,3 +42,17 @@ def test_months_equal_a_rebuild_for_each_report(spark, odd_tables):
         assert reported_at == report.replace(tzinfo=None)
         was, moved = (volumes(spark, odd_tables, at, report)[month] for at in (report, loads[-1]))
         assert (first, by_txns, by_rates, last) == (was, moved - was, now[month] - moved, now[month])
+
+
+def test_rows_are_not_dealt_out_by_month(spark):
+    rows = spark.sql("select timestamp'2025-01-05' + make_interval(0, 0, 0, id) as at, timestamp'2025-01-01' as seen_from, null as seen_until from range(90)")
+    loads = spark.sql("select explode(array(timestamp'2025-02-03', timestamp'2025-04-02')) as load_at")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = with_reports(rows, "at", loads)
+        plan = found._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert found.count() == 86  # 5 January to 31 March
