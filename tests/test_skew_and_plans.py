@@ -63,3 +63,10 @@ def test_copies_of_one_row_spread_over_buckets(spark):
     assert joined.count() == 4000
     hot = hot_keys(copies, ["k"], 500).collect()
     assert hot[0]["_buckets"] == 8
+
+
+def test_a_key_with_a_million_rows_is_split(spark):
+    from cambio.operators.skew import hot_keys
+
+    hot = hot_keys(spark.range(1_000_000).select(F.lit("hot").alias("k")), ["k"]).collect()
+    assert [(r.k, r._buckets) for r in hot] == [("hot", 10)]
