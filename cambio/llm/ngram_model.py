@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cambio.llm.common import persist
+from cambio.session import shuffle_files_dropped
 
 TOKENS_PER_BATCH, TOKENS_PER_SHARD = 2_000_000, 2_000_000
 #: How many occurrences of a context the word's overall probability counts for.
@@ -249,7 +250,9 @@ def score(docs: DataFrame, learn: str = "true", smoothing: float = SMOOTHING) ->
             yield flush()
 
     asked = persist(rows.mapInArrow(ask, _QUESTIONS), "ngram_model")
-    answers = persist(asked.filter("shard >= 0").groupBy("shard").applyInArrow(_answer, _ANSWERS), "ngram_model")
+    # The questions dealt to the shards are as large as the texts, and of no use once they are answered.
+    with shuffle_files_dropped(docs.sparkSession):
+        answers = persist(asked.filter("shard >= 0").groupBy("shard").applyInArrow(_answer, _ANSWERS), "ngram_model")
     known = answers.agg(F.sum("tokens").alias("tokens"), F.sum("vocabulary").alias("words")).first()
     tokens, distinct = known.tokens or 0, known.words or 0
 
