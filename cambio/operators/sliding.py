@@ -2,25 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _step(day: Column, at: Column, delta: Column, own: bool) -> Column:
+    return F.struct(day.alias("day"), at.alias("at"), delta.alias("delta"), F.lit(own).alias("own"))
+
+
 def sliding_sum(df: DataFrame, key: str, ts: str, value: str, hours: int) -> DataFrame:
     """(key, ts, total): for each instant of a key, the exact sum of its ``value`` within the last ``hours``.
 
     A value counts from its own instant until, and not at, ``hours`` later: it
-    enters there and leaves here, and the total is the running sum of both.  The
-    running sum is taken day by day, starting from the sums of the days before,
-    so a key with very many rows is dealt to as many tasks as it has days.
+    enters there and leaves here, and the total is the running sum of both.  Each
+    day is summed by itself, starting from the values that still count at its
+    midnight, so a key with very many rows is dealt to as many tasks as it has
+    days, and ``df`` is computed and shuffled once.
     """
-    enters = df.select(key, F.col(ts).alias("at"), F.col(value).alias("delta"), F.lit(1).alias("own"))
-    leaves = enters.select(key, (F.col("at") + F.expr(f"INTERVAL {hours} HOURS")).alias("at"), (-F.col("delta")).alias("delta"), F.lit(0).alias("own"))
-    # All that happens at one instant is one step.
-    steps = enters.unionByName(leaves).groupBy(key, "at").agg(F.sum("delta").alias("delta"), F.max("own").alias("own")).withColumn("day", F.to_date("at"))
-    before = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = steps.groupBy(key, "day").agg(F.sum("delta").alias("of_day")).withColumn("carried", F.sum("of_day").over(before))
-    within = Window.partitionBy(key, "day").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
-    total = F.coalesce("carried", F.lit(0)) + F.sum("delta").over(within)
-    summed = steps.join(days.select(key, "day", "carried"), [key, "day"]).withColumn("total", total)
-    return summed.filter("own = 1").select(key, F.col("at").alias(ts), F.col("total").cast(df.schema[value].dataType).alias("total"))
+    start, amount = F.col(ts), F.col(value)
+    end = start + F.expr(f"INTERVAL {hours} HOURS")
+    first, last = F.to_date(start), F.to_date(end)
+    midnights = F.filter(F.sequence(first, last), lambda day: day > first)
+    ends = F.array(_step(first, start, amount, True), _step(last, end, -amount, False))
+    steps = F.concat(ends, F.transform(midnights, lambda day: _step(day, day.cast("timestamp"), amount, False)))
+    steps = df.filter(F.col(key).isNotNull()).select(key, F.explode(steps).alias("step")).select(key, "step.*")
+    # The range takes in all that happens at the same instant.
+    until_now = Window.partitionBy(key, "day").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = steps.withColumn("total", F.sum("delta").over(until_now)).filter("own")
+    totals = totals.groupBy(key, "day", "at").agg(F.max("total").alias("total"))
+    return totals.select(key, F.col("at").alias(ts), F.col("total").cast(df.schema[value].dataType).alias("total"))

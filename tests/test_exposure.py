@@ -5,6 +5,7 @@ import random
 from collections import defaultdict
 from decimal import Decimal
 
+from cambio.operators.sliding import sliding_sum
 from cambio.plans import marts
 from tests.helpers import ts
 
@@ -46,3 +47,21 @@ def test_peak_equals_a_plain_loop(spark):
     got = [tuple(r) for r in found.collect()]
     assert len(got) == len({r[0] for r in got})
     assert set(got) == slow_peaks(rows, history)
+
+
+def test_periods_shorter_and_longer_than_a_day(spark):
+    rng = random.Random(4)
+    rows = [(rng.choice("ab"), ts("03-01") + dt.timedelta(hours=rng.randrange(24 * 9)), Decimal(rng.randrange(-3, 90))) for _ in range(120)]
+    df = spark.createDataFrame(rows, "k string, at timestamp, v decimal(38,6)")
+    for hours in (5, 24, 61):
+        since = dt.timedelta(hours=hours)
+        slow = {(k, t, sum(v for x, at, v in rows if x == k and t - since < at <= t)) for k, t, _ in rows}
+        got = [tuple(r) for r in sliding_sum(df, "k", "at", "v", hours).collect()]
+        assert set(got) == slow and len(got) == len(slow)
+
+
+def test_transactions_are_read_once(spark, tmp_path):
+    spark.createDataFrame([("a", "x", "completed", ts("03-01"), Decimal(5))], VALUED).write.parquet(f"{tmp_path}/valued")
+    history = spark.createDataFrame([("a", 1, ts("01-01"), ts("06-01"), 1)], HISTORY)
+    plan = marts.peak_daily_exposure(spark.read.parquet(f"{tmp_path}/valued"), history)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1
