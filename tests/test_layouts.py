@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from cambio import jobs
 from cambio.operators.zorder import zorder
 from cambio.sources import tables
+from tests.example_tables import write_tables
 
 
 def bag(df):
@@ -38,3 +39,16 @@ def test_partitioned_write_replaces_only_given_dates(spark, small_tables, tmp_pa
     assert back.filter(F.col("status") == "rewritten").count() == changed.count()
     per_date = {r.transaction_date: r.rows for r in jobs.partitioned_fact_write(spark, small_tables).collect()}
     assert sum(per_date.values()) == fact.count()
+
+
+def test_kyc_audit_stores_only_the_columns_it_reads(spark, tmp_path, monkeypatch):
+    stored, materialize = {}, tables.materialize
+
+    def noted(df, path, **options):
+        stored[path.rsplit("/", 1)[-1]] = df.columns
+        return materialize(df, path, **options)
+
+    monkeypatch.setattr(tables, "materialize", noted)
+    assert jobs.kyc_audit(spark, write_tables(spark, str(tmp_path))).count() > 0
+    assert len(stored) == 2
+    assert not {"source_amount", "destination_amount", "transaction_date"} & {c for columns in stored.values() for c in columns}
