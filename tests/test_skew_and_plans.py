@@ -5,6 +5,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from cambio import jobs
+from cambio.operators.intervals import point_in_time_join
 from cambio.operators.skew import salted_join
 
 
@@ -19,6 +20,8 @@ def test_salted_join_equals_plain_join(spark):
         salted = salted_join(big, small, ["k"], how, rows_per_task=100)
         cols = plain.columns
         assert Counter(map(tuple, salted.select(*cols).collect())) == Counter(map(tuple, plain.collect())), how
+        hashed = salted_join(big, small, ["k"], how, rows_per_task=100, hash_small=True)
+        assert Counter(map(tuple, hashed.select(*cols).collect())) == Counter(map(tuple, plain.collect())), how
     cond = salted_join(big, small, ["k"], "inner", condition=lambda l, s: l("v") > s("w") * 1000, rows_per_task=50)
     plain = big.join(small, (big.k == small.k) & (big.v > small.w * 1000)).select(big.k, "v", "w")
     assert Counter(map(tuple, cond.collect())) == Counter(map(tuple, plain.collect()))
@@ -45,6 +48,16 @@ def test_no_python_or_nested_loops_in_batch_plans(spark, small_tables):
         assert "NestedLoopJoin" not in text and "CartesianProduct" not in text
 
 
+def test_transactions_are_not_sorted_to_find_their_kyc_range(spark):
+    facts = spark.range(100).select(F.lit("u").alias("user_id"), F.timestamp_seconds("id").alias("created_at"))
+    ranges = spark.sql("select 'u' user_id, 1 kyc_level, 1 kyc_version, timestamp_seconds(0) valid_from, timestamp_seconds(50) valid_to")
+    for keep_unmatched, rows in [(False, 50), (True, 100)]:
+        matched = point_in_time_join(facts, ranges.repartition(2), keep_unmatched=keep_unmatched)
+        assert matched.count() == rows
+        text = matched._jdf.queryExecution().sparkPlan().toString()
+        assert "ShuffledHashJoin" in text and "SortMergeJoin" not in text
+
+
 def test_filters_reach_the_scan(spark, small_tables):
     from cambio.plans.staging import current_extract
 
