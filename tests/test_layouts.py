@@ -27,6 +27,29 @@ def test_zorder_keeps_rows_and_clusters(spark, small_tables):
     assert bag(jobs.fact_clustering(spark, small_tables)) == bag(fact)
 
 
+def test_clustering_writes_the_fact_once(spark, tmp_path, monkeypatch):
+    written, write_table = [], tables.write_table
+
+    def noted(df, path, *args, **options):
+        written.append(path.rsplit("/", 1)[-1])
+        write_table(df, path, *args, **options)
+
+    monkeypatch.setattr(tables, "write_table", noted)
+    raw = write_tables(spark, str(tmp_path))
+    assert bag(jobs.fact_clustering(spark, raw)) == bag(jobs.Warehouse(spark, raw).fact_plan)
+    assert written == ["fct_transactions_zorder"]
+
+
+def test_files_are_even_when_the_boundaries_come_from_another_frame(spark):
+    rows = spark.range(40_000).selectExpr(
+        "if(id % 50 = 0, null, format_string('u%04d', id * 7919 % 997)) as user", "if(id % 70 = 0, null, timestamp_seconds(id * 104729 % 40000)) as at", "id"
+    )
+    parts = zorder(rows, ["user", "at"], files=8, sample_from=rows.select("at", "user"))
+    assert parts.columns == rows.columns and bag(parts) == bag(rows)
+    sizes = [r["count"] for r in parts.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 1.3 * 5000
+
+
 def test_partitioned_write_replaces_only_given_dates(spark, small_tables, tmp_path):
     fact = jobs.transaction_fact(spark, small_tables)
     path = str(tmp_path / "fact")
