@@ -83,3 +83,17 @@ def test_a_key_with_a_million_rows_is_split(spark):
 
     hot = hot_keys(spark.range(1_000_000).select(F.lit("hot").alias("k")), ["k"]).collect()
     assert [(r.k, r._buckets) for r in hot] == [("hot", 10)]
+
+
+def test_more_users_give_more_tasks_not_larger_ones(spark, tmp_path):
+    key = "spark.sql.adaptive.coalescePartitions.parallelismFirst"
+    time = "timestamp'2025-01-01 00:00:00'"
+    users = spark.range(300_000).selectExpr(f"{time} load_at", "md5(cast(id as string)) user_id", "1 kyc_level", f"{time} created_at", f"{time} updated_at")
+    users.write.parquet(str(tmp_path / "user_extracts.parquet"))
+    spark.conf.set(key, "false")  # tasks as large as allowed, however few
+    try:
+        history = jobs.kyc_history(spark, str(tmp_path))
+        sizes = [r["count"] for r in history.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset(key)
+    assert sum(sizes) == 300_000 and len(sizes) > 1
