@@ -62,6 +62,20 @@ def test_token_files_equal_the_library(spark, models, tmp_path):
         start += r.n_tokens
 
 
+def test_plain_words_need_no_full_call_of_the_library(models):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(models, "word_bpe_49k.json")
+    library, encoder = Tokenizer.from_file(path), token_files.Encoder(path)
+    encoder.tokenizer = None
+    words = [a + b + c for a in "aZéÖжЯ" for b in token_files.LETTERS for c in ("", "s.", *token_files.MARKS, "<|", "...)")]
+    plain = [w for w in words if token_files.PLAIN.fullmatch(w)]
+    assert len(plain) > 0.9 * len(words)
+    for word in plain:
+        assert np.frombuffer(encoder.ids(word.encode()), "<u4").tolist() == library.encode(word, add_special_tokens=False).ids
+    assert not any(map(token_files.PLAIN.fullmatch, ["it's", "a.b", "<|endoftext|>", "a<|endoftext|>", "a1", "e\u0301", "..", ""]))
+
+
 def test_quality_separates_made_up_classes(spark):
     rng = random.Random(1)
     good = [" ".join(rng.choice(["some", "plain", "words", "here."]) + str(rng.random())[:0] for _ in range(rng.randint(5, 200))) for _ in range(80)]
